@@ -5,6 +5,8 @@ A day key counts days since 1970-01-01.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,16 @@ def parse_text_date(text: Column | str) -> Column:
     dashed = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     compact = t.rlike(r"^[0-9]{8}$")
     return (
-        F.when(dashed, F.try_to_date(t, F.lit("yyyy-MM-dd")))
-        .when(compact, F.try_to_date(t, F.lit("yyyyMMdd")))
+        F.when(dashed, F.try_to_date(t, "yyyy-MM-dd"))
+        .when(compact, F.try_to_date(t, "yyyyMMdd"))
     )
+
+
+def calendar_date(day_key: int) -> date:
+    """The calendar date of a day-key parameter."""
+    return date(1970, 1, 1) + timedelta(days=day_key)
+
+
+def day_key_of(d: date) -> int:
+    """The day key of a date parameter."""
+    return (d - date(1970, 1, 1)).days
