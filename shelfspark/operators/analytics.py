@@ -34,12 +34,13 @@ def oos_rate_by_region_day(fact: DataFrame, venues: DataFrame) -> DataFrame:
 def oos_episodes(fact: DataFrame) -> DataFrame:
     """Maximal runs of consecutive out-of-stock days per store/item.
 
-    Consecutive status-2 days share ``day_key - row_number``; each window
-    holds one store/item's out-of-stock days, bounded by the calendar.
+    Consecutive status-2 days share ``day_key - dense_rank``, so two rows of
+    one store/item on the same day fall in the same run; each window holds
+    one store/item's out-of-stock days, bounded by the calendar.
     """
     oos = fact.where(_OOS).select("retailer_key", "venue_key", "item_key", "day_key", "sales_gap")
     w = Window.partitionBy("retailer_key", "venue_key", "item_key").orderBy("day_key")
-    runs = oos.withColumn("run", F.col("day_key") - F.row_number().over(w))
+    runs = oos.withColumn("run", F.col("day_key") - F.dense_rank().over(w))
     out = runs.groupBy("retailer_key", "venue_key", "item_key", "run").agg(
         F.min("day_key").alias("start_day_key"),
         F.max("day_key").alias("end_day_key"),
