@@ -10,17 +10,20 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01").cast("date")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def day_key_to_date(day_key: Column | str) -> Column:
     """The calendar date of a day key."""
-    return F.date_add(EPOCH, F.col(day_key) if isinstance(day_key, str) else day_key)
+    return F.date_add(_epoch(), F.col(day_key) if isinstance(day_key, str) else day_key)
 
 
 def date_to_day_key(date: Column | str) -> Column:
     """The day key (days since 1970-01-01) of a date."""
-    return F.datediff(F.col(date) if isinstance(date, str) else date, EPOCH)
+    return F.datediff(F.col(date) if isinstance(date, str) else date, _epoch())
 
 
 def saturday_on_or_before(date: Column | str) -> Column:

@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from shelfspark.functions.dates import day_key_to_date, saturday_on_or_before
 from shelfspark.operators.oos import IN_STOCK, OUT_OF_STOCK
 
-_RATED = F.col("status").isin(IN_STOCK, OUT_OF_STOCK)
-_OOS = F.col("status") == OUT_OF_STOCK
+
+
+def _rated() -> F.Column:
+    return F.col("status").isin(IN_STOCK, OUT_OF_STOCK)
+
+
+def _oos() -> F.Column:
+    return F.col("status") == OUT_OF_STOCK
 
 
 def _rate(num: str, den: str) -> F.Column:
@@ -23,10 +29,10 @@ def _rate(num: str, den: str) -> F.Column:
 
 def oos_rate_by_region_day(fact: DataFrame, venues: DataFrame) -> DataFrame:
     """Daily out-of-stock rate per region and retailer; status 3 is ignored."""
-    rated = fact.where(_RATED).select("day_key", "retailer_key", "venue_key", "status")
+    rated = fact.where(_rated()).select("day_key", "retailer_key", "venue_key", "status")
     with_region = rated.join(venues.select("venue_key", "region"), "venue_key")
     out = with_region.groupBy("day_key", "region", "retailer_key").agg(
-        F.count(F.lit(1)).alias("rated_count"), F.count_if(_OOS).alias("oos_count")
+        F.count(F.lit(1)).alias("rated_count"), F.count_if(_oos()).alias("oos_count")
     )
     return out.withColumn("oos_rate", F.col("oos_count") / F.col("rated_count"))
 
@@ -38,7 +44,7 @@ def oos_episodes(fact: DataFrame) -> DataFrame:
     one store/item on the same day fall in the same run; each window holds
     one store/item's out-of-stock days, bounded by the calendar.
     """
-    oos = fact.where(_OOS).select("retailer_key", "venue_key", "item_key", "day_key", "sales_gap")
+    oos = fact.where(_oos()).select("retailer_key", "venue_key", "item_key", "day_key", "sales_gap")
     w = Window.partitionBy("retailer_key", "venue_key", "item_key").orderBy("day_key")
     runs = oos.withColumn("run", F.col("day_key") - F.dense_rank().over(w))
     out = runs.groupBy("retailer_key", "venue_key", "item_key", "run").agg(
@@ -60,9 +66,9 @@ def oos_episodes(fact: DataFrame) -> DataFrame:
 def chronic_oos_items(fact: DataFrame, min_oos_days: int = 14) -> DataFrame:
     """Items out of stock in at least half their rated stores on ``min_oos_days`` or more days."""
     daily = (
-        fact.where(_RATED)
+        fact.where(_rated())
         .groupBy("retailer_key", "item_key", "day_key")
-        .agg(F.count(F.lit(1)).alias("rated"), F.count_if(_OOS).alias("oos"))
+        .agg(F.count(F.lit(1)).alias("rated"), F.count_if(_oos()).alias("oos"))
     )
     per_item = daily.groupBy("retailer_key", "item_key").agg(
         F.count(F.lit(1)).alias("rated_days"),
@@ -78,11 +84,11 @@ def adjustment_impact_summary(before: DataFrame, after: DataFrame) -> DataFrame:
     keys = ["day_key", "retailer_key"]
     b = before.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(_OOS).alias("oos_before"),
-        F.count_if(_RATED).alias("rated_before"),
+        F.count_if(_oos()).alias("oos_before"),
+        F.count_if(_rated()).alias("rated_before"),
     )
     a = after.groupBy(*keys).agg(
-        F.count_if(_OOS).alias("oos_after"), F.count_if(_RATED).alias("rated_after")
+        F.count_if(_oos()).alias("oos_after"), F.count_if(_rated()).alias("rated_after")
     )
     j = b.join(a, keys, "left")
     return j.select(
@@ -131,7 +137,7 @@ def phantom_inventory_conflicts(fact: DataFrame, latest_inventory: DataFrame) ->
         "onsite_onhand_qty",
         "on_order_qty",
     )
-    oos = fact.where(_OOS).select("day_key", "retailer_key", "venue_key", "item_key", "sales_gap")
+    oos = fact.where(_oos()).select("day_key", "retailer_key", "venue_key", "item_key", "sales_gap")
     return oos.join(inv, ["day_key", "venue_key", "item_key"]).select(
         "day_key", "retailer_key", "venue_key", "item_key", "sales_gap", "onsite_onhand_qty", "on_order_qty"
     )
@@ -145,7 +151,7 @@ def top_oos_items(fact: DataFrame, k: int = 10) -> DataFrame:
     items does not send them all to one task.
     """
     counts = (
-        fact.where(_OOS)
+        fact.where(_oos())
         .groupBy("retailer_key", "item_key")
         .agg(F.count(F.lit(1)).alias("oos_venues"))
     )
@@ -161,8 +167,8 @@ def weekly_oos_trend(fact: DataFrame) -> DataFrame:
     """Weekly out-of-stock rate per retailer, weeks starting on Saturdays."""
     weeks = fact.withColumn("week_start", saturday_on_or_before(day_key_to_date("day_key")))
     out = weeks.groupBy("retailer_key", "week_start").agg(
-        F.count_if(_RATED).alias("rated_count"),
-        F.count_if(_OOS).alias("oos_count"),
+        F.count_if(_rated()).alias("rated_count"),
+        F.count_if(_oos()).alias("oos_count"),
         F.count_distinct("day_key").alias("days"),
     )
     return out.select(
@@ -175,9 +181,9 @@ def venue_oos_rank_in_region(fact: DataFrame, venues: DataFrame, first: int, las
 
     Ties share a rank; each window holds one region's stores.
     """
-    rated = fact.where(F.col("day_key").between(first, last) & _RATED)
+    rated = fact.where(F.col("day_key").between(first, last) & _rated())
     per_venue = rated.groupBy("venue_key").agg(
-        F.count(F.lit(1)).alias("rated_count"), F.count_if(_OOS).alias("oos")
+        F.count(F.lit(1)).alias("rated_count"), F.count_if(_oos()).alias("oos")
     )
     with_region = per_venue.join(venues.select("venue_key", "region"), "venue_key").withColumn(
         "oos_rate", F.col("oos") / F.col("rated_count")
@@ -190,11 +196,11 @@ def venue_oos_rank_in_region(fact: DataFrame, venues: DataFrame, first: int, las
 
 def subcategory_oos_rollup(fact: DataFrame, item_catalog: DataFrame) -> DataFrame:
     """Daily out-of-stock rate per retailer and subcategory (null for items without one)."""
-    rated = fact.where(_RATED).select("day_key", "retailer_key", "item_key", "status")
+    rated = fact.where(_rated()).select("day_key", "retailer_key", "item_key", "status")
     with_subcat = rated.join(item_catalog.select("item_key", "subcat_key"), "item_key", "left")
     out = with_subcat.groupBy("day_key", "retailer_key", "subcat_key").agg(
         F.count(F.lit(1)).alias("rated_count"),
-        F.count_if(_OOS).alias("oos_count"),
+        F.count_if(_oos()).alias("oos_count"),
         F.count_distinct("item_key").alias("items"),
     )
     return out.select(
@@ -215,7 +221,7 @@ def heavy_hitter_items(fact: DataFrame, report_share: float = 0.005) -> DataFram
     moves at most one partial count per item and partition; the counts are
     exact, which meets any error bound a frequency sketch would promise.
     """
-    per_item = fact.where(_OOS).groupBy("item_key").agg(F.count(F.lit(1)).alias("oos_rows_est"))
+    per_item = fact.where(_oos()).groupBy("item_key").agg(F.count(F.lit(1)).alias("oos_rows_est"))
     total = per_item.agg(F.sum("oos_rows_est")).scalar()
     return per_item.where(F.col("oos_rows_est") >= F.lit(report_share) * total).select(
         "item_key", "oos_rows_est", (F.col("oos_rows_est") / total).alias("share_est")

@@ -254,3 +254,58 @@ def apply_status_changes(history: DataFrame, new_file: DataFrame) -> DataFrame:
         (F.col("is_current") & F.col("close_at").isNull()).alias("is_current"),
     )
     return kept.unionByName(opened)
+
+
+def po_lead_times(staging: DataFrame) -> DataFrame:
+    """Per order line: vendor, order date (first file) and received date (last file with one).
+
+    Text dates in either form parse; empty or impossible ones are missing.
+    The order date comes from the line's earliest file (the latest valid date
+    if that file holds several rows), the received date from the latest file
+    holding a valid one (the latest date on ties). One grouped aggregate of
+    structs: no window, partial aggregation before the shuffle.
+    """
+    from shelfspark.functions.dates import date_to_day_key, parse_text_date
+
+    od = parse_text_date("order_date")
+    rd = parse_text_date("received_date")
+    rows = staging.select(
+        "po_num",
+        "po_line",
+        "file_id",
+        F.trim("vendor_num").alias("vendor_num"),
+        od.alias("od"),
+        rd.alias("rd"),
+    )
+    per_line = rows.groupBy("po_num", "po_line").agg(
+        F.min(
+            F.struct(
+                F.col("file_id"),
+                F.col("od").isNull().alias("missing"),
+                (-date_to_day_key("od")).alias("neg_day"),
+                F.col("od"),
+                F.col("vendor_num"),
+            )
+        ).alias("o"),
+        F.max(F.when(F.col("rd").isNotNull(), F.struct(F.col("file_id"), F.col("rd")))).alias("r"),
+    )
+    return per_line.select(
+        "po_num",
+        "po_line",
+        F.col("o.vendor_num").alias("vendor_num"),
+        F.col("o.od").alias("order_date"),
+        F.col("r.rd").alias("received_date"),
+    )
+
+
+def lead_time_by_vendor(lines: DataFrame) -> DataFrame:
+    """Lines with both dates, and their lead days' count, mean, min and max per vendor."""
+    done = lines.where(F.col("order_date").isNotNull() & F.col("received_date").isNotNull()).withColumn(
+        "lead_days", F.datediff("received_date", "order_date")
+    )
+    return done.groupBy("vendor_num").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("lead_days").alias("avg_lead_days"),
+        F.min("lead_days").cast("int").alias("min_lead_days"),
+        F.max("lead_days").cast("int").alias("max_lead_days"),
+    )

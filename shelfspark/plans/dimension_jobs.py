@@ -188,3 +188,10 @@ def po_line_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = f"{warehouse_for(spark, sf_dir)}/po_line_history"
     history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def po_lead_time_by_vendor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order-to-receipt lead time per vendor from the staged order lines."""
+    cols = ["po_num", "po_line", "file_id", "vendor_num", "order_date", "received_date"]
+    staging = read_table(spark, sf_dir, "po_staging", cols)
+    return dims.lead_time_by_vendor(dims.po_lead_times(staging))
