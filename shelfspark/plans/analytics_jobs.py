@@ -13,7 +13,7 @@ from shelfspark.functions.dates import calendar_date
 from shelfspark.operators import analytics, inventory
 from shelfspark.operators import osa as osa_ops
 from shelfspark.plans.config import RUN_DAY, WEEK, OsaRun
-from shelfspark.plans.oos_jobs import _daily_run, oos_status_daily_load, stock_fact_history
+from shelfspark.plans.oos_jobs import _run_daily, oos_status_daily_load, stock_fact_history
 from shelfspark.sources.tables import read_table
 
 
@@ -35,8 +35,7 @@ def chronic_oos_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def adjustment_impact_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weekly run's out-of-stock counts and rates before and after relabelling."""
-    runner = _daily_run(spark, sf_dir)
-    runner.execute()
+    runner = _run_daily(spark, sf_dir, "adjusted_fact")
     return analytics.adjustment_impact_summary(runner.read("stock_fact"), runner.read("adjusted_fact"))
 
 

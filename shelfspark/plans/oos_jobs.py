@@ -9,9 +9,9 @@ first unfinished job.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shelfspark.operators import oos
 from shelfspark.plans.config import HISTORY, RUN_DAY, OosRun
-from shelfspark.session import warehouse_for
+from shelfspark.session import code_fingerprint, file_fingerprint, warehouse_for
 from shelfspark.sinks.writers import read_back, write_partitioned
 from shelfspark.sources.tables import read_table
 
@@ -225,15 +225,17 @@ class DailyRun:
         run_id: str | None = None,
         until: str = "adjusted_fact",
         after_job: Callable[[str], None] | None = None,
+        force: bool = False,
     ) -> str:
         """Run the jobs in order up to ``until``; returns the run id.
 
         Jobs the run log already records for ``run_id`` are skipped, so a
         stopped run resumes at its first unfinished job. ``after_job`` is
-        called with each job's name once it is recorded.
+        called with each job's name once it is recorded. ``force`` reruns
+        every job even if the log records it.
         """
         run_id = run_id or uuid.uuid4().hex
-        done = self._finished(run_id)
+        done = set() if force else self._finished(run_id)
         for job in self.JOBS[: self.JOBS.index(until) + 1]:
             if job in done:
                 continue
@@ -244,8 +246,37 @@ class DailyRun:
         return run_id
 
 
+def run_fingerprint(spark: SparkSession, sf_dir: str, names: list[str]) -> str:
+    """Identifies a run's inputs and code: equal fingerprints give equal results."""
+    from shelfspark.sources.tables import table_path
+
+    files = file_fingerprint(spark, [table_path(sf_dir, n) for n in names])
+    return hashlib.md5(f"{files}|{code_fingerprint()}".encode("utf-8")).hexdigest()
+
+
+def run_root(spark: SparkSession, sf_dir: str, run: OosRun) -> str:
+    """Tables of runs with equal parameters share a folder; other parameters get their own."""
+    tag = hashlib.md5(run.key().encode("utf-8")).hexdigest()[:12]
+    return f"{warehouse_for(spark, sf_dir)}/oos/{tag}"
+
+
 def _daily_run(spark: SparkSession, sf_dir: str, run: OosRun | None = None) -> DailyRun:
-    return DailyRun(spark, sf_dir, warehouse_for(spark, sf_dir) + "/oos", run)
+    run = run or OosRun()
+    return DailyRun(spark, sf_dir, run_root(spark, sf_dir, run), run)
+
+
+def _run_daily(spark: SparkSession, sf_dir: str, until: str, run: OosRun | None = None) -> DailyRun:
+    """Run the chain up to ``until``, resuming a finished run of the same inputs and code.
+
+    The run id is derived from the run's parameters, the input files and the
+    library code, so jobs another query already finished for the same run
+    are read, not recomputed; any change of input or code starts afresh.
+    """
+    runner = _daily_run(spark, sf_dir, run)
+    names = list(OOS_INPUTS) + list(GEO_INPUTS)
+    run_id = hashlib.md5(f"{runner.run.key()}|{run_fingerprint(spark, sf_dir, names)}".encode("utf-8")).hexdigest()
+    runner.execute(run_id=run_id, until=until)
+    return runner
 
 
 # ---------------------------------------------------------------------------
@@ -255,68 +286,88 @@ def _daily_run(spark: SparkSession, sf_dir: str, run: OosRun | None = None) -> D
 
 def oos_status_daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label the run day's store/items 1, 2 or 3 and store the daily stock fact."""
-    runner = _daily_run(spark, sf_dir, OosRun(first=RUN_DAY, last=RUN_DAY))
-    runner.execute(until="stock_fact")
+    runner = _run_daily(spark, sf_dir, "stock_fact", OosRun(first=RUN_DAY, last=RUN_DAY))
     return runner.read("stock_fact")
 
 
 def oos_cluster_rates_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """In-stock and rated counts, uplifted rate and weight per item and cluster for the week."""
-    runner = _daily_run(spark, sf_dir)
-    runner.execute(until="cluster_rates")
+    runner = _run_daily(spark, sf_dir, "cluster_rates")
     return runner.read("cluster_rates")
 
 
 def oos_adjustment_budget_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many out-of-stock rows each item may relabel per day, for the week."""
-    runner = _daily_run(spark, sf_dir)
-    runner.execute(until="budgets")
+    runner = _run_daily(spark, sf_dir, "budgets")
     return runner.read("budgets")
 
 
 def oos_cluster_quota_allocation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each item's budget shared among its clusters; the admitted clusters with quotas."""
-    runner = _daily_run(spark, sf_dir)
-    runner.execute(until="adjustments")
+    runner = _run_daily(spark, sf_dir, "adjustments")
     return runner.read("quotas")
 
 
 def oos_status_adjustment_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The store/items relabelled in stock, the most marginal of each admitted cluster."""
-    runner = _daily_run(spark, sf_dir)
-    runner.execute(until="adjustments")
+    runner = _run_daily(spark, sf_dir, "adjustments")
     return runner.read("adjustments")
 
 
 def oos_adjusted_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The week's stock fact with relabelled statuses overlaid; every fact row kept."""
-    runner = _daily_run(spark, sf_dir)
-    runner.execute(until="adjusted_fact")
+    runner = _run_daily(spark, sf_dir, "adjusted_fact")
     return runner.read("adjusted_fact")
 
 
 def oos_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All five jobs in order for the week; returns the adjusted stock fact."""
-    runner = _daily_run(spark, sf_dir)
-    runner.execute()
+    runner = _run_daily(spark, sf_dir, "adjusted_fact")
     return runner.read("adjusted_fact")
 
 
-def stock_fact_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] = HISTORY) -> DataFrame:
+def classify_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] = HISTORY) -> DataFrame:
     """The stock fact of every day of ``span``, each with the versions current that day."""
     run = OosRun(first=span[0], last=span[1], versions=None)
     return oos.classify_days(spark, load_inputs(spark, sf_dir), run.first, run.last, run.rule, None)
 
 
+class HistoryBackfill(DailyRun):
+    """The backfill as a one-job run: the history table, recorded in the run log."""
+
+    JOBS = ("stock_fact_history",)
+
+    def job_stock_fact_history(self) -> None:
+        r = self.run
+        history = _conform(classify_history(self.spark, self.base, (r.first, r.last)), STOCK_FACT_SCHEMA)
+        write_partitioned(history, self.path("stock_fact_history"), ["day_key", "retailer_key"])
+
+    def read_history(self) -> DataFrame:
+        df = _days(read_back(self.spark, self.path("stock_fact_history"), STOCK_FACT_SCHEMA), self.run)
+        return df.where(F.col("retailer_key").isin(list(self.run.rule.retailers)))
+
+
+def _backfill(spark: SparkSession, sf_dir: str, span: tuple[int, int], rerun: bool) -> HistoryBackfill:
+    run = OosRun(first=span[0], last=span[1], versions=None)
+    runner = HistoryBackfill(spark, sf_dir, run_root(spark, sf_dir, run), run)
+    fingerprint = run_fingerprint(spark, sf_dir, list(OOS_INPUTS))
+    run_id = hashlib.md5(f"{run.key()}|{fingerprint}".encode("utf-8")).hexdigest()
+    runner.execute(run_id=run_id, until="stock_fact_history", force=rerun)
+    return runner
+
+
+def stock_fact_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] = HISTORY) -> DataFrame:
+    """The stored stock-fact history of ``span``, backfilled first unless current.
+
+    Reports read the history table the backfill job wrote; the backfill
+    runs only when no finished run of the same inputs and code exists.
+    """
+    return _backfill(spark, sf_dir, span, rerun=False).read_history()
+
+
 def oos_status_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the stock-fact history, each day with its own parameter versions."""
-    path = warehouse_for(spark, sf_dir) + "/oos/stock_fact_history"
-    history = _conform(stock_fact_history(spark, sf_dir), STOCK_FACT_SCHEMA)
-    write_partitioned(history, path, ["day_key", "retailer_key"])
-    run = replace(OosRun(), first=HISTORY[0], last=HISTORY[1])
-    return _days(read_back(spark, path, STOCK_FACT_SCHEMA), run).where(
-        F.col("retailer_key").isin(list(run.rule.retailers))
-    )
+    return _backfill(spark, sf_dir, HISTORY, rerun=True).read_history()
 
 
 def _single_day_calendar(spark: SparkSession):

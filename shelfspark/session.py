@@ -45,3 +45,38 @@ def warehouse_for(spark: SparkSession, source: str, area: str = "warehouse") ->
     """
     tag = hashlib.md5(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/shelfspark/{area}/{tag}"
+
+
+def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: names, sizes and modification times.
+
+    Lists file metadata only (no data is read), so it is cheap at any size;
+    any rewritten or added input file changes the digest.
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    entries = []
+    for p in sorted(paths):
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{p}|missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
+def code_fingerprint() -> str:
+    """A digest of this library's source files, so results of older code are never reused."""
+    from pathlib import Path
+
+    root = Path(__file__).parent
+    h = hashlib.md5()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode("utf-8"))
+        h.update(f.read_bytes())
+    return h.hexdigest()
