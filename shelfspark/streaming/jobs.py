@@ -25,12 +25,26 @@ from shelfspark.sources.feeds import FEED_SPEC, parse_lines
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table of ``folder`` (``<name>.parquet`` files) read as a file stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``<folder>/<name>.parquet`` read as a file stream.
+
+    A table stored as a folder of files is streamed file by file as files
+    land in it; a single-file table is picked out of ``folder`` by name.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).getFileStatus(p).isDirectory()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
