@@ -99,14 +99,26 @@ ADJUSTMENT_SCHEMA = T.StructType(
         T.StructField("status", T.IntegerType()),
     ]
 )
-RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("run_key", T.StringType()),
-        T.StructField("job", T.StringType()),
-        T.StructField("finished_at", T.TimestampType()),
-    ]
-)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the marker files in ``folder`` (none if it does not exist)."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()]
+
+
+def touch_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (a metadata operation on the shared file system)."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
 
 
 def load_inputs(spark: SparkSession, base: str, geography: bool = False) -> dict[str, DataFrame]:
@@ -169,21 +181,17 @@ class DailyRun:
             df = df.where(F.col("retailer_key").isin(list(self.run.rule.retailers)))
         return df
 
+    def _marker_dir(self, run_id: str) -> str:
+        key = hashlib.md5(self.run.key().encode("utf-8")).hexdigest()[:12]
+        return f"{self.path('_run_log')}/{key}/{run_id}"
+
     def _finished(self, run_id: str) -> set[str]:
-        try:
-            log = read_back(self.spark, self.path("_run_log"), RUN_LOG_SCHEMA)
-            rows = log.where((F.col("run_id") == run_id) & (F.col("run_key") == self.run.key()))
-            return {r.job for r in rows.select("job").distinct().collect()}
-        except Exception as exc:  # no log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return set()
-            raise
+        """Jobs the run log records as finished for ``run_id``."""
+        return set(list_markers(self.spark, self._marker_dir(run_id)))
 
     def _mark(self, run_id: str, job: str) -> None:
-        row = self.spark.createDataFrame(
-            [(run_id, self.run.key(), job)], "run_id string, run_key string, job string"
-        ).withColumn("finished_at", F.current_timestamp())
-        row.write.mode("append").parquet(self.path("_run_log"))
+        """Record ``job`` as finished: an empty marker file, written after the job's data."""
+        touch_marker(self.spark, f"{self._marker_dir(run_id)}/{job}")
 
     # -- jobs ------------------------------------------------------------
     def build_stock_fact(self) -> DataFrame:
