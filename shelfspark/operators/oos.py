@@ -94,14 +94,15 @@ def _day_range(spark: SparkSession, first: int, last: int) -> DataFrame:
 def fixed_version_calendar(
     spark: SparkSession, first: int, last: int, versions: Versions
 ) -> DataFrame:
-    """Every day of ``[first, last]`` reading the same parameter versions."""
-    return _day_range(spark, first, last).select(
-        "day_key",
-        F.lit(versions.threshold_day).alias("threshold_day"),
-        F.lit(versions.base_day).alias("base_day"),
-        F.lit(versions.curr_day).alias("curr_day"),
-        F.lit(versions.spike_day).alias("spike_day"),
-        F.lit(versions.reset_day).alias("reset_day"),
+    """Every day of ``[first, last]`` reading the same parameter versions.
+
+    The versions are data, not literals, so the joins on them stay
+    broadcast hash joins instead of being folded into nested loops.
+    """
+    v = versions
+    rows = [(d, v.threshold_day, v.base_day, v.curr_day, v.spike_day, v.reset_day) for d in range(first, last + 1)]
+    return spark.createDataFrame(
+        rows, "day_key int, threshold_day int, base_day int, curr_day int, spike_day int, reset_day int"
     )
 
 

@@ -57,3 +57,14 @@ def test_no_python_in_plans(spark, small_dir, name):
     plan = _plan(job(name)(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("fixed", [True, False])
+def test_classification_has_no_nested_loop_or_cartesian_joins(spark, small_dir, fixed):
+    from shelfspark.operators import oos
+    from shelfspark.plans.oos_jobs import load_inputs
+
+    run = OosRun()
+    fact = oos.classify_days(spark, load_inputs(spark, small_dir), run.first, run.last, run.rule, run.versions if fixed else None)
+    plan = _plan(fact)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
