@@ -27,13 +27,12 @@ def latest_state(inventory: DataFrame) -> DataFrame:
 def restatement_audit(inventory: DataFrame) -> DataFrame:
     """Keys delivered in two or more files, with first and last on-hand quantities.
 
-    The fact is partitioned by key once; both aggregation steps then run
-    without another shuffle. Where distinct rows share a file, the largest
-    on-hand value stands for it.
+    Both steps are grouped aggregates combined map-side, so a key restated
+    in many files shuffles one partial row per partition, not its rows.
+    Where distinct rows share a file, the largest on-hand value stands for it.
     """
     per_file = (
         inventory.select(*INVENTORY_KEYS, "file_id", "onsite_onhand_qty")
-        .repartition(*INVENTORY_KEYS)
         .groupBy(*INVENTORY_KEYS, "file_id")
         .agg(F.max("onsite_onhand_qty").alias("onhand"))
     )

@@ -380,9 +380,10 @@ def eligible_snapshots(last_sold: DataFrame, first: int, last: int, rule: GapRul
     """The last-sold rows a run classifies, with exact repeats counted once.
 
     Keeps the run's days and retailers, known (positive) venues and items,
-    and gaps within the history limit; unknown (null) gaps drop. The fact is
-    hash-partitioned by (day, retailer, item) before removing repeats, so the
-    later join with item-grain parameters reuses that partitioning.
+    and gaps within the history limit; unknown (null) gaps drop. Repeats are
+    removed by hashing the whole row, which spreads even an item sold in
+    every store evenly over tasks; the later join on (day, retailer, item)
+    is left to adaptive execution, which splits any skewed join partition.
     """
     rows = last_sold.where(
         F.col("day_key").between(first, last)
@@ -391,7 +392,7 @@ def eligible_snapshots(last_sold: DataFrame, first: int, last: int, rule: GapRul
         & (F.col("item_key") > 0)
         & (F.col("days_not_sold") <= rule.history_limit)
     ).select("day_key", "retailer_key", "venue_key", "item_key", "days_not_sold", "quantity", "net_amount")
-    return rows.repartition(*ITEM_KEYS).dropDuplicates()
+    return rows.dropDuplicates()
 
 
 def classify_stock_status(snapshots: DataFrame, parameters: DataFrame, rule: GapRule) -> DataFrame:
@@ -609,30 +610,35 @@ def allocate_cluster_quotas(
 
 
 def select_status_adjustments(
-    fact: DataFrame, quotas: DataFrame, clusters: DataFrame, seed: int = 20200501
+    fact: DataFrame, quotas: DataFrame, clusters: DataFrame, seed: int = 20200501, slices: int = 32
 ) -> DataFrame:
     """OS8: the most marginal status-2 stores of each admitted cluster, up to its quota.
 
     Ranked by ``sales_gap - gap_threshold``, then ``sales_gap``, then a seeded
-    MD5 tie-break, all ascending. Each window holds one cluster's stores of
-    one item and day.
+    MD5 tie-break, all ascending. The top ``quota`` is found in two steps so
+    that no task ranks a whole cluster: first within ``slices`` hash slices
+    of each cluster's stores, keeping each slice's own top ``quota``, then
+    over those survivors, at most ``slices x quota`` rows per cluster. The
+    result equals one ranking over the whole cluster.
     """
+    group = ["day_key", "retailer_key", "item_key", "cluster_id"]
     oos = (
         fact.where(F.col("status") == OUT_OF_STOCK)
         .select("day_key", "retailer_key", "venue_key", "item_key", "sales_gap", "gap_threshold")
         .join(clusters, "venue_key")
-        .join(
-            quotas.select("day_key", "retailer_key", "item_key", "cluster_id", "quota"),
-            ["day_key", "retailer_key", "item_key", "cluster_id"],
-        )
+        .join(quotas.select(*group, "quota"), group)
+        .withColumn("margin", F.col("sales_gap") - F.col("gap_threshold"))
+        .withColumn("tie", hex_tiebreak(seed, "day_key", "retailer_key", "item_key", "venue_key"))
+        .withColumn("slice", F.pmod(F.xxhash64("venue_key"), F.lit(slices)))
     )
-    w = Window.partitionBy("day_key", "retailer_key", "item_key", "cluster_id").orderBy(
-        (F.col("sales_gap") - F.col("gap_threshold")).asc(),
-        F.col("sales_gap").asc(),
-        hex_tiebreak(seed, "day_key", "retailer_key", "item_key", "venue_key").asc(),
+    order = [F.col("margin").asc(), F.col("sales_gap").asc(), F.col("tie").asc()]
+    local = Window.partitionBy(*group, "slice").orderBy(*order)
+    survivors = oos.withColumn("local_rank", F.row_number().over(local)).where(
+        F.col("local_rank") <= F.col("quota")
     )
+    final = Window.partitionBy(*group).orderBy(*order)
     return (
-        oos.withColumn("rank_no", F.row_number().over(w))
+        survivors.withColumn("rank_no", F.row_number().over(final))
         .where(F.col("rank_no") <= F.col("quota"))
         .select("day_key", "retailer_key", "venue_key", "item_key", F.lit(IN_STOCK).alias("status"))
     )
