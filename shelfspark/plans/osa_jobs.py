@@ -100,35 +100,63 @@ def reload_window(run: OsaRun) -> tuple[date, date]:
     return anchor - timedelta(days=run.reload_days - 1), anchor
 
 
+def landed_slices(spark: SparkSession, landing: str, run: OsaRun) -> DataFrame:
+    """The window's region/date slices read from a landing folder, chosen leaves only.
+
+    ``landing`` holds the delivery layout ``<region>/CALENDAR_DT=<date>/``;
+    only the leaf folders of the window's slices are listed and read.
+    """
+    from shelfspark.sources.dated import existing_slices, read_dated_partitions
+
+    first, anchor = reload_window(run)
+    wanted = [(r, first + timedelta(days=i)) for r in run.regions for i in range(run.reload_days)]
+    present = existing_slices(spark, landing, wanted)
+    if not present:
+        return spark.createDataFrame([], EXTRACT_SCHEMA)
+    df = read_dated_partitions(spark, landing, present)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in EXTRACT_SCHEMA.fields if f.name in df.columns])
+
+
 def regional_reload(
-    spark: SparkSession, osa: DataFrame, root: str, run: OsaRun, table: str | None = None
+    spark: SparkSession, osa: DataFrame | str, root: str, run: OsaRun, table: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Reload the window's slices into the raw table; returns (loaded rows, missing slices).
 
-    Missing slices are listed and reported before anything is written; only
-    the window's region/date slices are read; the raw table's dates in the
-    load are replaced and every other date stays; one log row per source
-    file is appended; the catalog entry, if named, picks up new partitions.
+    ``osa`` is the delivered extract: a landing folder of region/date
+    folders (only the window's leaves are read) or a DataFrame (filtered to
+    the window's slices). Missing slices are listed and reported before
+    anything is written; the raw table's dates in the load are replaced and
+    every other date stays; one log row per source file is appended; the
+    catalog entry, if named, picks up new partitions.
     """
     first, anchor = reload_window(run)
     calendar = incremental.load_calendar(spark, anchor, run.reload_days, run.regions)
     slices = calendar.select("region", F.date_format("load_date", "yyyy-MM-dd").alias("calendar_dt"))
-    chosen = osa.join(F.broadcast(slices), ["region", "calendar_dt"], "left_semi")
-    current = osa_ops.current_rows(chosen, run.visible_batch)
-    missing = incremental.missing_slices(calendar, osa_ops.visible(chosen, run.visible_batch))
-    for row in missing.orderBy("region", "load_date").collect():
-        log.warning("no delivery for region %s on %s", row.region, row.load_date)
-    loaded = incremental.stamp_load_columns(_raw_rows(current), "calendar_dt", run.today)
-    raw_path = f"{root}/raw_osa"
-    incremental.restate_partitions(loaded, raw_path, "calendar_dt")
-    log_rows = incremental.load_log_rows(current, "daily", run.today)
-    log_rows.write.mode("append").parquet(f"{root}/load_log")
+    if isinstance(osa, str):
+        chosen = landed_slices(spark, osa, run)
+    else:
+        chosen = osa.join(F.broadcast(slices), ["region", "calendar_dt"], "left_semi")
+    # The current rows feed the missing-slice report, the load and the log;
+    # they are kept for the duration of the load instead of recomputed.
+    current = osa_ops.current_rows(chosen, run.visible_batch).persist()
+    try:
+        missing = incremental.missing_slices(calendar, current)
+        # At most regions x window days rows: reported before anything is written.
+        for row in missing.orderBy("region", "load_date").collect():
+            log.warning("no delivery for region %s on %s", row.region, row.load_date)
+        loaded = incremental.stamp_load_columns(_raw_rows(current), "calendar_dt", run.today)
+        raw_path = f"{root}/raw_osa"
+        incremental.restate_partitions(loaded, raw_path, "calendar_dt")
+        log_rows = incremental.load_log_rows(current, "daily", run.today)
+        log_rows.write.mode("append").parquet(f"{root}/load_log")
+    finally:
+        current.unpersist()
     if table:
         from shelfspark.sources.feeds import register_raw_table
 
         register_raw_table(spark, table, raw_path)
     back = read_back(spark, raw_path, RELOAD_SCHEMA).where(F.col("calendar_dt").between(first, anchor))
-    return back, missing
+    return back, missing.checkpoint()
 
 
 def osa_regional_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
