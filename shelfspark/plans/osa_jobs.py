@@ -140,7 +140,7 @@ def regional_reload(
     # they are kept for the duration of the load instead of recomputed.
     current = osa_ops.current_rows(chosen, run.visible_batch).persist()
     try:
-        missing = incremental.missing_slices(calendar, current)
+        missing = incremental.missing_slices(calendar, current).checkpoint()
         # At most regions x window days rows: reported before anything is written.
         for row in missing.orderBy("region", "load_date").collect():
             log.warning("no delivery for region %s on %s", row.region, row.load_date)
@@ -156,7 +156,7 @@ def regional_reload(
 
         register_raw_table(spark, table, raw_path)
     back = read_back(spark, raw_path, RELOAD_SCHEMA).where(F.col("calendar_dt").between(first, anchor))
-    return back, missing.checkpoint()
+    return back, missing
 
 
 def osa_regional_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
