@@ -215,10 +215,14 @@ def daily_increment_load(
     )
 
 
-def service_level_full_refresh(spark: SparkSession, sf_dir: str, load_date: date = date(2024, 4, 29)) -> DataFrame:
+def service_level_full_refresh(
+    spark: SparkSession, sf_dir: str, load_date: date = date(2024, 4, 29), table: str = "service_level"
+) -> DataFrame:
     """Replace the service-level table with the files delivered on ``load_date``.
 
-    When no file of that date arrived, the table keeps its content.
+    New files are checked for before the table is touched; when none arrived
+    the table keeps its content. The whole table is replaced in one write
+    and its catalog entry refreshed.
     """
     osa = _osa(spark, sf_dir)
     suffix = f"-{load_date.strftime('%Y%m%d')}.snappy.parquet"
@@ -227,7 +231,10 @@ def service_level_full_refresh(spark: SparkSession, sf_dir: str, load_date: date
     path = f"{_root(spark, sf_dir)}/service_level"
     if not incremental.full_refresh(delivered, path):
         log.warning("no files delivered for %s; table unchanged", load_date)
-    return read_back(spark, path, EXTRACT_SCHEMA)
+    from shelfspark.sources.feeds import register_raw_table
+
+    register_raw_table(spark, table, path)
+    return spark.table(table).select(*EXTRACT_SCHEMA.fieldNames())
 
 
 def partition_restatement_apply(

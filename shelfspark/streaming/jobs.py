@@ -360,15 +360,18 @@ def start_status_stream(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*cols).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_key", "epoch")
-            .parquet(staging)
-        )
-        # The days of one batch: at most the days the source delivers at once.
-        days = [r.day_key for r in rows.select("day_key").distinct().collect()]
+        rows = batch.select(*cols).withColumn("epoch", F.lit(epoch_id).cast("bigint")).persist()
+        try:
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day_key", "epoch")
+                .parquet(staging)
+            )
+            # The days of one batch: at most the days the source delivers at once.
+            days = [r.day_key for r in rows.select("day_key").distinct().collect()]
+        finally:
+            rows.unpersist()
         if not days:
             return
         staged = (
