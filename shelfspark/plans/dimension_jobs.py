@@ -181,13 +181,42 @@ def po_dimension_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(schema).option("sep", "|").csv(path)
 
 
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("po_num", T.StringType()),
+        T.StructField("po_line", T.IntegerType()),
+        T.StructField("valid_from_file_id", T.LongType()),
+        T.StructField("valid_to_file_id", T.LongType()),
+        T.StructField("po_status", T.StringType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)
+
+
+def maintain_line_history(spark: SparkSession, staging: DataFrame, path: str) -> DataFrame:
+    """Bring the stored order-line history up to date with the staging files.
+
+    With no stored history the whole history is built in one pass. Otherwise
+    only files after the newest one already applied are read: their status
+    changes close the current versions and append new ones. The new history
+    is checkpointed, then replaces the stored one in one write.
+    """
+    per_file = dims.line_status_per_file(staging)
+    stored = _read_or_empty(spark, path, HISTORY_SCHEMA)
+    applied = stored.agg(F.max("valid_from_file_id")).first()[0]
+    if applied is None:
+        history = dims.status_versions(per_file)
+    else:
+        newer = per_file.where(F.col("file_id") > F.lit(applied))
+        history = dims.extend_status_history(stored, newer)
+    history.select(*HISTORY_SCHEMA.fieldNames()).checkpoint().write.mode("overwrite").parquet(path)
+    return read_back(spark, path, HISTORY_SCHEMA)
+
+
 def po_line_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Versioned status history of every order line across the staging files."""
     staging = read_table(spark, sf_dir, "po_staging", ["po_num", "po_line", "file_id", "po_status"])
-    history = dims.status_versions(dims.line_status_per_file(staging))
-    path = f"{warehouse_for(spark, sf_dir)}/po_line_history"
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return maintain_line_history(spark, staging, f"{warehouse_for(spark, sf_dir)}/po_line_history")
 
 
 def po_lead_time_by_vendor(spark: SparkSession, sf_dir: str) -> DataFrame:

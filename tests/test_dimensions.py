@@ -94,3 +94,23 @@ def test_lead_times(spark):
     )
     got = [tuple(r) for r in dims.lead_time_by_vendor(dims.po_lead_times(staging)).collect()]
     assert got == [("V1", 2, 7.0, 4, 10)]
+
+
+def test_line_history_maintained_incrementally_equals_one_pass(spark, small_dir, scratch):
+    from shelfspark.plans.dimension_jobs import maintain_line_history
+
+    staging = spark.read.parquet(f"{small_dir}/po_staging.parquet").select("po_num", "po_line", "file_id", "po_status")
+    files = sorted(r.file_id for r in staging.select("file_id").distinct().collect())
+    cut = files[len(files) // 2]
+    path = f"{scratch}/history"
+    maintain_line_history(spark, staging.where(F.col("file_id") <= cut), path)
+    stepped = sorted(map(tuple, maintain_line_history(spark, staging, path).collect()))
+    rerun = sorted(map(tuple, maintain_line_history(spark, staging, path).collect()))  # nothing new
+    once = sorted(map(tuple, dims.status_versions(dims.line_status_per_file(staging)).collect()))
+    assert stepped == once == rerun
+
+
+def test_first_rows_extract_is_repeatable(spark):
+    df = spark.createDataFrame([(3, None), (1, 2), (2, None), (1, 2)], "a bigint, b bigint")
+    got = [tuple(r) for r in dims.extract_dimension(df, ["a", "b"], limit=2).collect()]
+    assert sorted(got) == [(1, 2), (2, 30000)]
