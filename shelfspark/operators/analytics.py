@@ -226,3 +226,41 @@ def heavy_hitter_items(fact: DataFrame, report_share: float = 0.005) -> DataFram
     return per_item.where(F.col("oos_rows_est") >= F.lit(report_share) * total).select(
         "item_key", "oos_rows_est", (F.col("oos_rows_est") / total).alias("share_est")
     )
+
+
+def relabel_budget_utilization(budgets: DataFrame, quotas: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Per day and retailer: relabelling budget, quotas handed out and rows relabelled.
+
+    Counts the items whose admitted quotas exceed their budget (the last
+    cluster keeps its whole quota) and the budgeted items relabelled below
+    budget (clusters without in-stock rows carry no weight). All inputs are
+    at item grain or smaller, aggregated before they are joined.
+    """
+    item = ["day_key", "retailer_key", "item_key"]
+    q = quotas.groupBy(*item).agg(F.sum("quota").alias("allocated"))
+    r = adjustments.groupBy(*item).agg(F.count(F.lit(1)).alias("relabelled"))
+    per_item = (
+        budgets.select(*item, F.col("total_adjust_count").alias("budget"))
+        .join(q, item, "left")
+        .join(r, item, "left")
+        .na.fill(0, subset=["allocated", "relabelled"])
+    )
+    return per_item.groupBy("day_key", "retailer_key").agg(
+        F.count_if(F.col("budget") > 0).alias("items_budgeted"),
+        F.sum("budget").cast("bigint").alias("budget"),
+        F.sum("allocated").cast("bigint").alias("allocated"),
+        F.sum("relabelled").cast("bigint").alias("relabelled"),
+        F.count_if(F.col("allocated") > F.col("budget")).alias("over_allocated_items"),
+        F.count_if((F.col("budget") > 0) & (F.col("relabelled") < F.col("budget"))).alias("under_relabelled_items"),
+    )
+
+
+def oos_rate_by_cluster_day(fact: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Daily out-of-stock rate per retailer and geographic cluster (resolved stores only)."""
+    rated = fact.where(_rated()).select("day_key", "retailer_key", "venue_key", "status").join(clusters, "venue_key")
+    out = rated.groupBy("day_key", "retailer_key", "cluster_id").agg(
+        F.count(F.lit(1)).alias("rated_count"),
+        F.count_if(_oos()).alias("oos_count"),
+        F.count_distinct("venue_key").alias("stores"),
+    )
+    return out.withColumn("oos_rate", F.col("oos_count") / F.col("rated_count"))

@@ -90,3 +90,21 @@ def subcategory_oos_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def heavy_hitter_oos_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Items holding at least half a percent of all out-of-stock labels."""
     return analytics.heavy_hitter_items(stock_fact_history(spark, sf_dir), 0.005)
+
+
+def relabel_budget_utilization(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the week's relabelling budgets were handed out and spent, per day and retailer."""
+    runner = _run_daily(spark, sf_dir, "adjusted_fact")
+    return analytics.relabel_budget_utilization(runner.read("budgets"), runner.read("quotas"), runner.read("adjustments"))
+
+
+def oos_rate_by_cluster_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily out-of-stock rate per retailer and geographic cluster over the history span."""
+    from shelfspark.operators.oos import venue_clusters
+
+    clusters = venue_clusters(
+        read_table(spark, sf_dir, "venues", ["venue_key", "fips_key"]),
+        read_table(spark, sf_dir, "fips_attrs", ["fips_key", "fips_code"]),
+        read_table(spark, sf_dir, "fips_clusters", ["fips_code", "cluster_id"]),
+    )
+    return analytics.oos_rate_by_cluster_day(stock_fact_history(spark, sf_dir), clusters)
