@@ -65,7 +65,7 @@ def assign_surrogate_keys(
     unknown_key: int = UNKNOWN_KEY,
     order_col: str | None = None,
 ) -> DataFrame:
-    """DM1: keys for the distinct non-null natural keys not yet in ``dim``.
+    """Keys for the distinct non-null natural keys not yet in ``dim``.
 
     Matching is exact text. New keys start above the dimension's maximum, so
     existing keys never change and applying the result then rerunning adds
@@ -115,7 +115,7 @@ def attribute_dictionaries(
     existing: DataFrame | None = None,
     unknown_key: int = UNKNOWN_KEY,
 ) -> DataFrame:
-    """DM3, first half: new ``(attribute, value, key)`` entries for every attribute at once.
+    """New ``(attribute, value, key)`` entries for every attribute at once.
 
     One unpivot gathers the distinct non-null values of all attributes;
     values already in ``existing`` (same columns) keep their keys, and new
@@ -146,7 +146,7 @@ def attribute_dictionaries(
 
 
 def key_attributes(staged: DataFrame, dictionary: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """DM3, second half: replace each attribute value by its key (null stays null).
+    """Replace each attribute value by its key (null stays null).
 
     One left join per attribute against that attribute's slice of the
     dictionary; adaptive execution broadcasts the slices that turn out small.
@@ -163,7 +163,7 @@ def key_attributes(staged: DataFrame, dictionary: DataFrame, attributes: Sequenc
 def extract_dimension(
     df: DataFrame, columns: Sequence[str], unknown_key: int = UNKNOWN_KEY, limit: int | None = None
 ) -> DataFrame:
-    """DM6: distinct key rows with null keys filled by ``unknown_key``.
+    """Distinct key rows with null keys filled by ``unknown_key``.
 
     Fills after ``distinct``, as the extract always did, so two rows that
     differ only in which key was null can both appear. A ``limit`` takes the

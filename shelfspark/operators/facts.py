@@ -39,7 +39,7 @@ def pick_per_key(
 
 
 def dedupe_first_arrival(df: DataFrame, keys: Sequence[str], order_by: str = "file_id") -> DataFrame:
-    """DM5: the row of the earliest delivered file per key; later restatements are ignored."""
+    """The row of the earliest delivered file per key; later restatements are ignored."""
     return pick_per_key(df, keys, [order_by], latest=False)
 
 

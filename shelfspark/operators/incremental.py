@@ -47,7 +47,7 @@ def next_load_date(
     lag_days: int = 2,
     override: date | None = None,
 ) -> DataFrame:
-    """IN1: per feed, the high-water mark of its log, its anchor and the next date to load.
+    """Per feed, the high-water mark of its log, its anchor and the next date to load.
 
     With an empty log, or a log already at the anchor, the next date is the
     anchor; otherwise it is the mark plus one step, even past the anchor. A
@@ -73,7 +73,7 @@ def next_load_date(
 def load_calendar(
     spark: SparkSession, anchor: date, day_range: int, regions: Sequence[str], history: bool = False
 ) -> DataFrame:
-    """IN2: ``(region, load_date)`` slices: ``day_range`` dates ending at the anchor.
+    """``(region, load_date)`` slices: ``day_range`` dates ending at the anchor.
 
     With ``history`` the dates run forwards from the anchor instead. Built by
     exploding two arrays; no join is needed.
@@ -93,19 +93,19 @@ def delivered_slices(feed: DataFrame, date_col: str = "calendar_dt") -> DataFram
 
 
 def missing_slices(calendar: DataFrame, feed: DataFrame, date_col: str = "calendar_dt") -> DataFrame:
-    """IN3: expected slices that have no delivered rows."""
+    """Expected slices that have no delivered rows."""
     return calendar.join(delivered_slices(feed, date_col), ["region", "load_date"], "left_anti")
 
 
 def stamp_load_columns(df: DataFrame, date_col: str, load_date: date, batch: bool = True) -> DataFrame:
-    """IN4: add ``tx_date`` (the row's date) and ``load_date`` (and ``load_batch``) as ``yyyyMMdd``."""
+    """Add ``tx_date`` (the row's date) and ``load_date`` (and ``load_batch``) as ``yyyyMMdd``."""
     stamp = load_date.strftime("%Y%m%d")
     out = df.withColumn("tx_date", yyyymmdd(F.to_date(date_col))).withColumn("load_date", F.lit(stamp))
     return out.withColumn("load_batch", F.lit(stamp)) if batch else out
 
 
 def load_log_rows(loaded: DataFrame, feed_type: str, process_date: date) -> DataFrame:
-    """IN5: one audit row per source file of a load.
+    """One audit row per source file of a load.
 
     ``loaded`` carries ``file_path``, ``calendar_dt`` and ``region``.
     """
@@ -119,7 +119,7 @@ def load_log_rows(loaded: DataFrame, feed_type: str, process_date: date) -> Data
 
 
 def restate_partitions(df: DataFrame, target: str, date_col: str = "calendar_dt") -> None:
-    """IN6: replace the dates ``df`` carries in ``target``; all other dates stay.
+    """Replace the dates ``df`` carries in ``target``; all other dates stay.
 
     The target is partitioned by date only, so a reload also removes rows of
     an earlier batch that the reload no longer carries.
@@ -134,7 +134,7 @@ def restate_partitions(df: DataFrame, target: str, date_col: str = "calendar_dt"
 
 
 def full_refresh(df: DataFrame, target: str) -> bool:
-    """IN7: replace the whole target in one write, only if ``df`` has rows.
+    """Replace the whole target in one write, only if ``df`` has rows.
 
     Returns whether the target was replaced; an empty input leaves it as it was.
     """

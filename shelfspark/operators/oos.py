@@ -161,7 +161,7 @@ def as_of_version_calendar(
 
 
 # --------------------------------------------------------------------------
-# OS1-OS3: parameters at (day, retailer, item) grain
+# Parameters at (day, retailer, item) grain
 # --------------------------------------------------------------------------
 
 
@@ -310,7 +310,7 @@ def velocity_adjusted_threshold(
     calendar: DataFrame,
     retailers: Sequence[int],
 ) -> DataFrame:
-    """OS1: each catalog item's threshold of the day's version, shortened by velocity.
+    """Each catalog item's threshold of the day's version, shortened by velocity.
 
     Columns: ``day_key, retailer_key, item_key, raw_gap_threshold,
     velocity_ratio, gap_threshold``.
@@ -330,7 +330,7 @@ def velocity_adjusted_threshold(
 def item_spike_threshold(
     spike_events: DataFrame, calendar: DataFrame, rule: GapRule
 ) -> DataFrame:
-    """OS2: the spike threshold of each spiked item on each calendar day.
+    """The spike threshold of each spiked item on each calendar day.
 
     Columns: ``day_key, retailer_key, item_key, spike_day_key, reset_day_key,
     spike_threshold``.
@@ -351,7 +351,7 @@ def item_spike_threshold(
 def subcategory_spike_threshold(
     spike_events: DataFrame, item_catalog: DataFrame, calendar: DataFrame, rule: GapRule
 ) -> DataFrame:
-    """OS3: the subcategory spike threshold, handed down to every catalog item of it.
+    """The subcategory spike threshold, handed down to every catalog item of it.
 
     Columns: ``day_key, retailer_key, item_key, subcat_key, spike_day_key,
     reset_day_key, spike_threshold``.
@@ -372,7 +372,7 @@ def subcategory_spike_threshold(
 
 
 # --------------------------------------------------------------------------
-# OS4: classification
+# Classification
 # --------------------------------------------------------------------------
 
 
@@ -396,7 +396,7 @@ def eligible_snapshots(last_sold: DataFrame, first: int, last: int, rule: GapRul
 
 
 def classify_stock_status(snapshots: DataFrame, parameters: DataFrame, rule: GapRule) -> DataFrame:
-    """OS4: label each store/item/day 1, 2 or 3; the first matching rule wins.
+    """Label each store/item/day 1, 2 or 3; the first matching rule wins.
 
     1. no gap threshold -> 3, even when the item spiked;
     2. gap below ``min_gap`` -> 1;
@@ -462,7 +462,7 @@ def stock_fact(
 
 
 # --------------------------------------------------------------------------
-# OS5-OS9: bounded relabelling
+# Bounded relabelling
 # --------------------------------------------------------------------------
 
 
@@ -505,7 +505,7 @@ def cluster_stock_rates(
     clusters: DataFrame,
     uplift: Decimal = Decimal("1.1"),
 ) -> DataFrame:
-    """OS5: in-stock and rated counts, uplifted rate and weight per item and cluster.
+    """In-stock and rated counts, uplifted rate and weight per item and cluster.
 
     Uses fact rows with status 1 or 2 whose item is in the catalog and whose
     venue resolves to a cluster (``clusters`` from :func:`venue_clusters`).
@@ -537,7 +537,7 @@ def cluster_stock_rates(
 
 
 def adjustment_budget(cluster_stats: DataFrame, uplift: Decimal = Decimal("1.1")) -> DataFrame:
-    """OS6: how many status-2 rows each day/retailer/item may relabel.
+    """How many status-2 rows each day/retailer/item may relabel.
 
     ``T = min(round_half_even(uplift x S), N) - S`` with ``S`` and ``N`` the
     summed in-stock and rated counts. The product is exact decimal
@@ -568,7 +568,7 @@ def allocate_cluster_quotas(
     seed: int = 20200501,
     uplift: Decimal = Decimal("1.1"),
 ) -> DataFrame:
-    """OS7: share each item's budget among its clusters and admit clusters in weight order.
+    """Share each item's budget among its clusters and admit clusters in weight order.
 
     ``quota = min(ceil(w T / W), n - s)`` in integers. Clusters are ordered
     by weight descending, then by a seeded MD5 tie-break; a cluster is
@@ -612,7 +612,7 @@ def allocate_cluster_quotas(
 def select_status_adjustments(
     fact: DataFrame, quotas: DataFrame, clusters: DataFrame, seed: int = 20200501, slices: int = 32
 ) -> DataFrame:
-    """OS8: the most marginal status-2 stores of each admitted cluster, up to its quota.
+    """The most marginal status-2 stores of each admitted cluster, up to its quota.
 
     Ranked by ``sales_gap - gap_threshold``, then ``sales_gap``, then a seeded
     MD5 tie-break, all ascending. The top ``quota`` is found in two steps so
@@ -645,7 +645,7 @@ def select_status_adjustments(
 
 
 def apply_status_adjustments(fact: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """OS9: overlay relabelled statuses onto the fact, keeping every fact row."""
+    """Overlay relabelled statuses onto the fact, keeping every fact row."""
     patch = adjustments.select(*FACT_KEYS, F.col("status").alias("adjusted_status"))
     joined = fact.join(patch, FACT_KEYS, "left")
     return joined.select(

@@ -58,7 +58,7 @@ class DimensionSpec:
 def load_dimensions(
     spark: SparkSession, source: DataFrame, specs: Sequence[DimensionSpec], batch_id: int, root: str
 ) -> None:
-    """DM2: append the batch's new members to each dimension under ``root``.
+    """Append the batch's new members to each dimension under ``root``.
 
     Members are the batch's distinct non-null values of the spec's column,
     as text; only those not yet present (exact text) are appended, so a
@@ -100,7 +100,7 @@ def dimension_batch_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 def key_po_attributes(
     spark: SparkSession, staged: DataFrame, dictionary_path: str, batch_id: int | None = None
 ) -> DataFrame:
-    """DM3: grow the attribute dictionaries with the staged values and key the staged rows.
+    """Grow the attribute dictionaries with the staged values and key the staged rows.
 
     New values are appended to the dictionary table; the table is then read
     again, so keys always come from what was stored.
@@ -124,7 +124,7 @@ def po_attribute_keying(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish_keyed_dimension(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
-    """DM4: stage a batch, key it, append it to history, overwrite the published dimension.
+    """Stage a batch, key it, append it to history, overwrite the published dimension.
 
     Steps run in that order; the batch's largest file id is its batch id. The
     published dimension holds each order line's latest keyed row and a

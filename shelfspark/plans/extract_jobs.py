@@ -30,7 +30,7 @@ def sql_extract(
     target: str,
     process_date: date,
 ) -> tuple[DataFrame, int]:
-    """SR8 + SK1: run ``sql`` with bound ``args``, write it partitioned by process date.
+    """Run ``sql`` with bound ``args``, write it partitioned by process date.
 
     Returns what was written (read back) and its row count, counted from
     the written data.
