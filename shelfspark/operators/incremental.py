@@ -151,4 +151,5 @@ def latest_batch_per_date(feed: DataFrame, date_col: str = "calendar_dt", batch_
     dates it carries, leaves behind; it is computed in one pass.
     """
     last = feed.groupBy(date_col).agg(F.max(batch_col).alias("__last"))
-    return feed.join(last, date_col).where(F.col(batch_col) == F.col("__last")).drop("__last")
+    # One row per calendar date: broadcast, so no date's rows meet in one task.
+    return feed.join(F.broadcast(last), date_col).where(F.col(batch_col) == F.col("__last")).drop("__last")
