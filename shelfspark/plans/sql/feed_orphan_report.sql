@@ -24,9 +24,12 @@ masters AS (
   UNION ALL SELECT 'vendor', TRY_CAST(regexp_extract(trim(f[1]), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS BIGINT) FROM parsed WHERE feed = 'vendor_master'
   UNION ALL SELECT 'dc', TRY_CAST(regexp_extract(trim(f[1]), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS BIGINT) FROM parsed WHERE feed = 'dc_master'
 ),
-casted AS (SELECT *, TRY_CAST(regexp_extract(trim(raw), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS BIGINT) AS k FROM keys WHERE raw IS NOT NULL)
-SELECT feed, key_column, check_type, count(DISTINCT raw) AS distinct_count,
-  count(DISTINCT CASE WHEN k IS NOT NULL AND NOT EXISTS (SELECT 1 FROM masters m WHERE m.master = casted.master AND m.k = casted.k) THEN k END) AS orphan_count,
-  CASE WHEN count(DISTINCT raw) > 0 THEN
-    count(DISTINCT CASE WHEN k IS NOT NULL AND NOT EXISTS (SELECT 1 FROM masters m WHERE m.master = casted.master AND m.k = casted.k) THEN k END) / count(DISTINCT raw) END AS orphan_share
-FROM casted GROUP BY feed, key_column, check_type
+casted AS (SELECT *, TRY_CAST(regexp_extract(trim(raw), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS BIGINT) AS k FROM keys),
+agg AS (
+  SELECT feed, key_column, check_type, count(DISTINCT raw) AS distinct_count,
+    count(DISTINCT CASE WHEN raw IS NOT NULL AND k IS NOT NULL AND NOT EXISTS (SELECT 1 FROM masters m WHERE m.master = casted.master AND m.k = casted.k) THEN k END) AS orphan_count
+  FROM casted GROUP BY feed, key_column, check_type
+)
+SELECT feed, key_column, check_type, distinct_count, orphan_count,
+  CASE WHEN distinct_count > 0 THEN orphan_count / distinct_count END AS orphan_share
+FROM agg
