@@ -105,3 +105,19 @@ def _is_partitioned(spark: SparkSession, table: str) -> bool:
 def write_quality_report(report: DataFrame, path: str) -> None:
     """Write a report partitioned by feed: one folder per feed, as one sheet per feed was."""
     write_partitioned(report, path, ["feed"])
+
+
+def convert_parquet_to_delimited(
+    spark: SparkSession, src: str, dst: str, date_col: str, load_date, sep: str = "|"
+) -> DataFrame:
+    """Parquet to delimited text with a header line and the load stamps.
+
+    Adds ``tx_date`` (the row's ``date_col`` as ``yyyyMMdd``) and
+    ``load_date``; every task writes its own file, so nothing passes through
+    one machine. Returns the rows written.
+    """
+    from shelfspark.operators.incremental import stamp_load_columns
+
+    rows = stamp_load_columns(spark.read.parquet(src), date_col, load_date, batch=False)
+    export_delimited(rows, dst, sep=sep, header=True, single_file=False)
+    return rows

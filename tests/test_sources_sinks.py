@@ -98,3 +98,27 @@ def test_sql_extract_binds_values_and_names(spark, small_dir):
     n = run_sql_extract(spark, sql, {"t": "last_sold", "day": 19841, "r": 1}, views).first().n
     want = views["last_sold"].where("day_key = 19841 AND retailer_key = 1").count()
     assert n == want > 0
+
+
+def test_convert_parquet_to_delimited_with_header_and_stamps(spark, scratch):
+    from shelfspark.sinks.writers import convert_parquet_to_delimited
+
+    src = f"{scratch}/src"
+    spark.createDataFrame([("2024-04-21", "a|b", 1)], "calendar_dt string, note string, v int").write.parquet(src)
+    convert_parquet_to_delimited(spark, src, f"{scratch}/out", "calendar_dt", dt.date(2024, 4, 30))
+    back = spark.read.option("header", True).option("sep", "|").option("escape", '"').csv(f"{scratch}/out")
+    assert back.columns == ["calendar_dt", "note", "v", "tx_date", "load_date"]
+    assert [tuple(r) for r in back.collect()] == [("2024-04-21", "a|b", "1", "20240421", "20240430")]
+
+
+def test_scan_table_prunes_partitions(spark, scratch):
+    from shelfspark.sources.tables import scan_table
+
+    path = f"{scratch}/fact"
+    spark.createDataFrame([(d, r, 1) for d in (1, 2, 3) for r in (1, 2, 3)], "day_key int, retailer_key int, v int").write.partitionBy(
+        "day_key", "retailer_key"
+    ).parquet(path)
+    df = scan_table(spark, path, days=(2, 3), retailers=[1, 3])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "day_key" in plan.split("PartitionFilters: [", 1)[1]
+    assert df.count() == 4
