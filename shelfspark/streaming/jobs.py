@@ -267,8 +267,12 @@ PAIR_SCHEMA = T.StructType(
 
 
 def lateness_bound(calendar_dt: str = "calendar_dt", grace_days: int = 4):
-    """The start of ``calendar_dt + grace_days``: rows generated at or after it are late."""
-    return F.to_timestamp(F.date_add(F.to_date(calendar_dt), grace_days))
+    """The start (UTC) of ``calendar_dt + grace_days``: rows generated at or after it are late.
+
+    Built from epoch microseconds, so it does not depend on the session time zone.
+    """
+    days = F.unix_date(F.to_date(calendar_dt)) + F.lit(grace_days)
+    return F.timestamp_micros(days.cast("bigint") * F.lit(86_400_000_000))
 
 
 def start_region_day_counts(
