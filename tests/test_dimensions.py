@@ -114,3 +114,26 @@ def test_first_rows_extract_is_repeatable(spark):
     df = spark.createDataFrame([(3, None), (1, 2), (2, None), (1, 2)], "a bigint, b bigint")
     got = [tuple(r) for r in dims.extract_dimension(df, ["a", "b"], limit=2).collect()]
     assert sorted(got) == [(1, 2), (2, 30000)]
+
+
+def test_publish_is_stable_and_extract_round_trips(spark, small_dir, scratch):
+    from shelfspark.plans.dimension_jobs import KEYING_FILES, PO_ATTRIBUTES, publish_keyed_dimension
+
+    staging = spark.read.parquet(f"{small_dir}/po_staging.parquet")
+    batch = staging.where(F.col("file_id").between(*KEYING_FILES))
+    root = f"{scratch}/po"
+    first = sorted(map(tuple, publish_keyed_dimension(spark, batch, root).collect()))
+    again = sorted(map(tuple, publish_keyed_dimension(spark, batch, root).collect()))
+    assert first == again  # a rerun keeps every key
+    lines = batch.select("po_num", "po_line").distinct().count()
+    assert len(first) == lines == len({r[0] for r in first})  # one row and one key per order line
+    key_cols = ["po_dim_key", *[f"{a}_key" for a in PO_ATTRIBUTES]]
+    published = spark.read.parquet(f"{root}/po_dim")
+    rows = dims.extract_dimension(published, key_cols)
+    from shelfspark.sinks.writers import export_delimited
+    from shelfspark.sources.feeds import read_delimited_feed
+
+    export_delimited(rows, f"{scratch}/extract", single_file=True)
+    back = read_delimited_feed(spark, f"{scratch}/extract", key_cols).select(*[F.col(c).cast("bigint") for c in key_cols])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    assert back.where(F.greatest(*[F.col(c).isNull() for c in key_cols])).count() == 0
