@@ -244,15 +244,20 @@ class DailyRun:
         """
         run_id = run_id or uuid.uuid4().hex
         done = set() if force else self._finished(run_id)
-        for job in self.JOBS[: self.JOBS.index(until) + 1]:
+        names = [name for name, _ in self.jobs()]
+        for job, step in self.jobs()[: names.index(until) + 1]:
             if job in done:
                 continue
-            getattr(self, f"job_{job}")()
+            step()
             self._mark(run_id, job)
             if after_job is not None:
                 after_job(job)
         return run_id
 
+    def jobs(self) -> list[tuple[str, Callable[[], None]]]:
+        """The run's jobs in order, as ``(name, step)``."""
+        return [(job, getattr(self, f"job_{job}")) for job in self.JOBS]
+
 
 def run_fingerprint(spark: SparkSession, sf_dir: str, names: list[str]) -> str:
     """Identifies a run's inputs and code: equal fingerprints give equal results."""
@@ -341,13 +346,45 @@ def classify_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] = H
 
 
 class HistoryBackfill(DailyRun):
-    """The backfill as a one-job run: the history table, recorded in the run log."""
+    """The backfill as a run of chunk jobs, each classifying ``chunk_days`` days.
 
-    JOBS = ("stock_fact_history",)
+    Each chunk replaces its own day partitions of the history table and is
+    recorded when done, so every shuffle carries at most a chunk of the
+    span and a stopped backfill resumes at the first unfinished chunk. The
+    last job name, ``stock_fact_history``, marks the whole span finished.
+    """
 
-    def job_stock_fact_history(self) -> None:
-        r = self.run
-        history = _conform(classify_history(self.spark, self.base, (r.first, r.last)), STOCK_FACT_SCHEMA)
+    # Bytes of snapshot input one chunk may carry; None sizes chunks by ``chunk_days``.
+    chunk_bytes: int | None = 64 * 1024**3
+    chunk_days = 28
+
+    def chunk_length(self) -> int:
+        """Days per chunk: the whole span when the snapshot input fits one chunk's budget.
+
+        The snapshot table's size comes from file-system metadata; a table of
+        ``B`` bytes over the span gets chunks of ``span x budget / B`` days.
+        """
+        span = self.run.last - self.run.first + 1
+        if self.chunk_bytes is None:
+            return self.chunk_days
+        from shelfspark.sources.tables import table_path
+
+        p, fs = _fs(self.spark, table_path(self.base, "last_sold"))
+        size = fs.getContentSummary(p).getLength()
+        return span if size <= self.chunk_bytes else max(1, span * self.chunk_bytes // size)
+
+    def chunks(self) -> list[tuple[int, int]]:
+        r, n = self.run, self.chunk_length()
+        return [(d, min(d + n - 1, r.last)) for d in range(r.first, r.last + 1, n)]
+
+    def jobs(self) -> list[tuple[str, Callable[[], None]]]:
+        steps: list[tuple[str, Callable[[], None]]] = [
+            (f"days_{a}_{b}", lambda a=a, b=b: self._classify_chunk(a, b)) for a, b in self.chunks()
+        ]
+        return steps + [("stock_fact_history", lambda: None)]
+
+    def _classify_chunk(self, first: int, last: int) -> None:
+        history = _conform(classify_history(self.spark, self.base, (first, last)), STOCK_FACT_SCHEMA)
         write_partitioned(history, self.path("stock_fact_history"), ["day_key", "retailer_key"])
 
     def read_history(self) -> DataFrame:

@@ -67,3 +67,32 @@ def test_resume_after_a_stop_and_rerun_change_nothing(spark, small_dir, scratch)
     again = sorted(map(tuple, runner.read("adjusted_fact").collect()))
     assert first == again
     assert len(first) == runner.read("stock_fact").count()
+
+
+def test_backfill_in_chunks_resumes_and_equals_one_pass(spark, small_dir, scratch):
+    from shelfspark.operators import oos
+    from shelfspark.plans.oos_jobs import HistoryBackfill, load_inputs
+
+    run = OosRun(first=19764, last=19841, versions=None)
+    backfill = HistoryBackfill(spark, small_dir, f"{scratch}/hist", run)
+    assert [n for n, _ in backfill.jobs()] == ["days_19764_19841", "stock_fact_history"]  # small input: one chunk
+    backfill.chunk_bytes = None  # chunk by days instead
+    names = [n for n, _ in backfill.jobs()]
+    assert names[-1] == "stock_fact_history" and len(names) == 4
+
+    class Stop(Exception):
+        pass
+
+    def stop_after_first(job):
+        if job == names[0]:
+            raise Stop()
+
+    try:
+        backfill.execute(run_id="h", until="stock_fact_history", after_job=stop_after_first)
+    except Stop:
+        pass
+    assert backfill._finished("h") == {names[0]}
+    backfill.execute(run_id="h", until="stock_fact_history")
+    got = sorted(map(tuple, backfill.read_history().collect()))
+    once = oos.classify_days(spark, load_inputs(spark, small_dir), run.first, run.last, run.rule, None)
+    assert got == sorted(map(tuple, once.collect()))
