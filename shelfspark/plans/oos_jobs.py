@@ -151,6 +151,11 @@ class DailyRun:
 
     JOBS = ("stock_fact", "cluster_rates", "budgets", "adjustments", "adjusted_fact")
 
+    # Bytes of snapshot input one classification job may carry; None sizes
+    # chunks by ``chunk_days`` instead.
+    chunk_bytes: int | None = 64 * 1024**3
+    chunk_days = 7
+
     def __init__(self, spark: SparkSession, base: str, root: str, run: OosRun | None = None):
         self.spark = spark
         self.base = base
@@ -199,8 +204,13 @@ class DailyRun:
         return oos.classify_days(self.spark, self.tables(), r.first, r.last, r.rule, r.versions)
 
     def job_stock_fact(self) -> None:
-        df = _conform(self.build_stock_fact(), STOCK_FACT_SCHEMA)
-        write_partitioned(df, self.path("stock_fact"), ["day_key", "retailer_key"])
+        for a, b in self.chunks():
+            self._stock_fact_chunk(a, b)
+
+    def _stock_fact_chunk(self, first: int, last: int) -> None:
+        r = self.run
+        fact = oos.classify_days(self.spark, self.tables(), first, last, r.rule, r.versions)
+        write_partitioned(_conform(fact, STOCK_FACT_SCHEMA), self.path("stock_fact"), ["day_key", "retailer_key"])
 
     def job_cluster_rates(self) -> None:
         t = self.tables()
@@ -255,8 +265,35 @@ class DailyRun:
         return run_id
 
     def jobs(self) -> list[tuple[str, Callable[[], None]]]:
-        """The run's jobs in order, as ``(name, step)``."""
-        return [(job, getattr(self, f"job_{job}")) for job in self.JOBS]
+        """The run's jobs in order, as ``(name, step)``.
+
+        Classification runs as one job per chunk of days (one chunk when the
+        input is small); ``stock_fact`` then marks all days classified.
+        """
+        chunks = [
+            (f"stock_fact_{a}_{b}", lambda a=a, b=b: self._stock_fact_chunk(a, b)) for a, b in self.chunks()
+        ]
+        rest = [(job, getattr(self, f"job_{job}")) for job in self.JOBS if job != "stock_fact"]
+        return chunks + [("stock_fact", lambda: None)] + rest
+
+    def chunk_length(self) -> int:
+        """Days per chunk: the whole span when the snapshot input fits one chunk's budget.
+
+        The snapshot table's size comes from file-system metadata; a table of
+        ``B`` bytes over the span gets chunks of ``span x budget / B`` days.
+        """
+        span = self.run.last - self.run.first + 1
+        if self.chunk_bytes is None:
+            return self.chunk_days
+        from shelfspark.sources.tables import table_path
+
+        p, fs = _fs(self.spark, table_path(self.base, "last_sold"))
+        size = fs.getContentSummary(p).getLength()
+        return span if size <= self.chunk_bytes else max(1, span * self.chunk_bytes // size)
+
+    def chunks(self) -> list[tuple[int, int]]:
+        r, n = self.run, self.chunk_length()
+        return [(d, min(d + n - 1, r.last)) for d in range(r.first, r.last + 1, n)]
 
 
 def run_fingerprint(spark: SparkSession, sf_dir: str, names: list[str]) -> str:
@@ -346,7 +383,7 @@ def classify_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] = H
 
 
 class HistoryBackfill(DailyRun):
-    """The backfill as a run of chunk jobs, each classifying ``chunk_days`` days.
+    """The backfill as a run of day-chunk jobs, each with its day's own parameter versions.
 
     Each chunk replaces its own day partitions of the history table and is
     recorded when done, so every shuffle carries at most a chunk of the
@@ -354,29 +391,8 @@ class HistoryBackfill(DailyRun):
     last job name, ``stock_fact_history``, marks the whole span finished.
     """
 
-    # Bytes of snapshot input one chunk may carry; None sizes chunks by ``chunk_days``.
-    chunk_bytes: int | None = 64 * 1024**3
     chunk_days = 28
 
-    def chunk_length(self) -> int:
-        """Days per chunk: the whole span when the snapshot input fits one chunk's budget.
-
-        The snapshot table's size comes from file-system metadata; a table of
-        ``B`` bytes over the span gets chunks of ``span x budget / B`` days.
-        """
-        span = self.run.last - self.run.first + 1
-        if self.chunk_bytes is None:
-            return self.chunk_days
-        from shelfspark.sources.tables import table_path
-
-        p, fs = _fs(self.spark, table_path(self.base, "last_sold"))
-        size = fs.getContentSummary(p).getLength()
-        return span if size <= self.chunk_bytes else max(1, span * self.chunk_bytes // size)
-
-    def chunks(self) -> list[tuple[int, int]]:
-        r, n = self.run, self.chunk_length()
-        return [(d, min(d + n - 1, r.last)) for d in range(r.first, r.last + 1, n)]
-
     def jobs(self) -> list[tuple[str, Callable[[], None]]]:
         steps: list[tuple[str, Callable[[], None]]] = [
             (f"days_{a}_{b}", lambda a=a, b=b: self._classify_chunk(a, b)) for a, b in self.chunks()
@@ -391,7 +407,6 @@ class HistoryBackfill(DailyRun):
         df = _days(read_back(self.spark, self.path("stock_fact_history"), STOCK_FACT_SCHEMA), self.run)
         return df.where(F.col("retailer_key").isin(list(self.run.rule.retailers)))
 
-
 def _backfill(spark: SparkSession, sf_dir: str, span: tuple[int, int], rerun: bool) -> HistoryBackfill:
     run = OosRun(first=span[0], last=span[1], versions=None)
     runner = HistoryBackfill(spark, sf_dir, run_root(spark, sf_dir, run), run)

@@ -60,7 +60,7 @@ def test_resume_after_a_stop_and_rerun_change_nothing(spark, small_dir, scratch)
     except Stop:
         pass
     done = runner._finished("r1")
-    assert done == {"stock_fact", "cluster_rates", "budgets"}
+    assert {"stock_fact", "cluster_rates", "budgets"} <= done and "adjustments" not in done
     runner.execute(run_id="r1")
     first = sorted(map(tuple, runner.read("adjusted_fact").collect()))
     runner.execute(run_id="r2")  # a whole new run replaces partitions
@@ -96,3 +96,16 @@ def test_backfill_in_chunks_resumes_and_equals_one_pass(spark, small_dir, scratc
     got = sorted(map(tuple, backfill.read_history().collect()))
     once = oos.classify_days(spark, load_inputs(spark, small_dir), run.first, run.last, run.rule, None)
     assert got == sorted(map(tuple, once.collect()))
+
+
+def test_week_classified_in_day_chunks_equals_one_job(spark, small_dir, scratch):
+    runner = _runner(spark, small_dir, scratch)
+    runner.chunk_bytes = None
+    runner.chunk_days = 3
+    assert [n for n, _ in runner.jobs()][:4] == [
+        "stock_fact_19835_19837", "stock_fact_19838_19840", "stock_fact_19841_19841", "stock_fact"
+    ]
+    runner.execute(until="stock_fact")
+    chunked = sorted(map(tuple, runner.read("stock_fact").collect()))
+    whole = sorted(map(tuple, runner.build_stock_fact().collect()))
+    assert chunked == whole
