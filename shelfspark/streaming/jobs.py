@@ -283,6 +283,9 @@ def start_region_day_counts(
     Lateness is decided per row against its own day's bound, so the counts
     do not depend on arrival order. Each batch writes under its epoch id
     (replays overwrite), and flagged pairs are kept distinct per batch.
+    After each batch, the region/days whose bound the stream's clock (the
+    latest ``generated_at`` seen) has passed are emitted once to
+    ``<root>/emitted``, partitioned by day.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -305,12 +308,50 @@ def start_region_day_counts(
             .write.mode("overwrite")
             .parquet(f"{root}/pairs/epoch={epoch_id}")
         )
+        emit_closed_days(batch.sparkSession, root, grace_days)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
+EMITTED_SCHEMA = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("flagged_pairs", T.LongType()),
+        T.StructField("on_time_rows", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+        T.StructField("calendar_dt", T.StringType()),
+    ]
+)
+
+
+def emit_closed_days(spark: SparkSession, root: str, grace_days: int = 4) -> None:
+    """Write the closed region/days not yet emitted; each is emitted once.
+
+    A day's partition is written only while it is absent, so replays and
+    later batches never rewrite an emitted day.
+    """
+    closed = region_day_counts(spark, root, grace_days, only_closed=True)
+    target = f"{root}/emitted"
+    if _exists(spark, target):
+        done = spark.read.schema(EMITTED_SCHEMA).parquet(target).select("calendar_dt").distinct()
+        closed = closed.join(done, "calendar_dt", "left_anti")
+    (
+        closed.select(*EMITTED_SCHEMA.fieldNames())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("calendar_dt")
+        .parquet(target)
+    )
+
+
+def emitted_region_days(spark: SparkSession, root: str) -> DataFrame:
+    """The region/days emitted so far, each once its lateness bound had passed."""
+    cols = ["region", "calendar_dt", "flagged_pairs", "on_time_rows", "late_rows"]
+    return spark.read.schema(EMITTED_SCHEMA).parquet(f"{root}/emitted").select(*cols)
+
+
 def region_day_counts(spark: SparkSession, root: str, grace_days: int = 4, only_closed: bool = False) -> DataFrame:
     """Region/day counts over committed batches.
 

@@ -77,3 +77,27 @@ def test_line_validation_restart_does_not_recount(spark, small_dir, scratch):
     assert counted == lines.count()
     quarantined = spark.read.parquet(str(root / "q")).count()
     assert quarantined == totals.agg(F.sum("quarantined_lines")).first()[0]
+
+
+def test_region_days_are_emitted_once_their_bound_passes(spark, small_dir, scratch):
+    root = Path(scratch)
+    folders = _split(spark, small_dir, root / "src", "osa_extract", 3, "generated_at")
+    landing = root / "landing"
+    landing.mkdir()
+    schema = spark.read.parquet(f"{small_dir}/osa_extract.parquet").schema
+    emitted_after = []
+    for folder in folders:  # deliveries arrive in generated_at order
+        _arrive(folder, landing, "osa_extract")
+        stream = spark.readStream.schema(schema).parquet(str(landing))
+        jobs.start_region_day_counts(stream, str(root / "out"), str(root / "ckpt")).awaitTermination()
+        emitted_after.append({(r.region, r.calendar_dt) for r in jobs.emitted_region_days(spark, str(root / "out")).collect()})
+    assert emitted_after[0] <= emitted_after[1] <= emitted_after[2]
+    clock = spark.read.parquet(f"{small_dir}/osa_extract.parquet").agg(F.max("generated_at")).first()[0]
+    emitted = jobs.emitted_region_days(spark, str(root / "out"))
+    bounds = emitted.select(F.max(jobs.lateness_bound("calendar_dt"))).first()[0]
+    assert bounds is None or bounds <= clock
+    final = {(r.region, r.calendar_dt): tuple(r)[2:] for r in jobs.region_day_counts(spark, str(root / "out")).collect()}
+    once = {(r.region, r.calendar_dt): tuple(r)[2:] for r in emitted.collect()}
+    assert emitted.count() == len(once)
+    for key, counts in once.items():
+        assert counts[1] <= final[key][1]
