@@ -203,10 +203,6 @@ class DailyRun:
         r = self.run
         return oos.classify_days(self.spark, self.tables(), r.first, r.last, r.rule, r.versions)
 
-    def job_stock_fact(self) -> None:
-        for a, b in self.chunks():
-            self._stock_fact_chunk(a, b)
-
     def _stock_fact_chunk(self, first: int, last: int) -> None:
         r = self.run
         fact = oos.classify_days(self.spark, self.tables(), first, last, r.rule, r.versions)
