@@ -264,3 +264,31 @@ def oos_rate_by_cluster_day(fact: DataFrame, clusters: DataFrame) -> DataFrame:
         F.count_distinct("venue_key").alias("stores"),
     )
     return out.withColumn("oos_rate", F.col("oos_count") / F.col("rated_count"))
+
+
+def status_transitions(fact: DataFrame) -> DataFrame:
+    """Per day and retailer, how many store/items moved between statuses since the day before.
+
+    A store/item's previous status is its row of the previous calendar day
+    (a gap of more than one day counts as no previous row). Each window holds
+    one store/item's days, bounded by the calendar.
+    """
+    w = Window.partitionBy("retailer_key", "venue_key", "item_key").orderBy("day_key")
+    prev_day = F.lag("day_key").over(w)
+    prev_status = F.lag("status").over(w)
+    steps = fact.select(
+        "day_key",
+        "retailer_key",
+        "status",
+        F.when(prev_day == F.col("day_key") - 1, prev_status).alias("prev_status"),
+    ).where(F.col("prev_status").isNotNull())
+    counts = steps.groupBy("day_key", "retailer_key", "prev_status", "status").agg(
+        F.count(F.lit(1)).alias("store_items")
+    )
+    return counts.select(
+        "day_key",
+        "retailer_key",
+        F.col("prev_status").cast("int").alias("from_status"),
+        F.col("status").cast("int").alias("to_status"),
+        "store_items",
+    )

@@ -108,3 +108,8 @@ def oos_rate_by_cluster_day(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_table(spark, sf_dir, "fips_clusters", ["fips_code", "cluster_id"]),
     )
     return analytics.oos_rate_by_cluster_day(stock_fact_history(spark, sf_dir), clusters)
+
+
+def oos_status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Day-over-day status changes of store/items per retailer over the history span."""
+    return analytics.status_transitions(stock_fact_history(spark, sf_dir))
