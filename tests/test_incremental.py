@@ -63,3 +63,9 @@ def test_latest_batch_per_date_matches_replay(spark, scratch):
     replayed = sorted((r.calendar_dt, r.v) for r in spark.read.parquet(target).collect())
     closed = sorted((r.calendar_dt, r.v) for r in inc.latest_batch_per_date(feed).collect())
     assert replayed == closed == [("d1", "b"), ("d2", "d"), ("d3", "e")]
+
+
+def test_configured_date_overrides_the_log(spark):
+    log = spark.createDataFrame([("daily", dt.date(2021, 4, 10))], LOG)
+    got = inc.next_load_date(log, [inc.DAILY], dt.date(2021, 4, 18), override=dt.date(2021, 3, 1)).first()
+    assert got.next_load_date == dt.date(2021, 3, 1) and got.high_water_mark == dt.date(2021, 4, 10)
