@@ -3,8 +3,12 @@
 Each job reads the inputs (or what the previous job wrote), writes its
 table partitioned by day, and replaces exactly the partitions it produced,
 so reruns never append duplicates. :class:`DailyRun` chains the five jobs
-and records each finished job in a run log, so a stopped run resumes at the
-first unfinished job.
+(classification split into day chunks sized from the input) and records each
+finished job as a marker file, so a stopped run resumes at the first
+unfinished job. A run id derived from the parameters and a fingerprint of
+the input files and code lets later jobs read what earlier ones wrote.
+:class:`HistoryBackfill` classifies a span of days, each with the parameter
+versions current on that day.
 """
 
 from __future__ import annotations
@@ -144,9 +148,10 @@ class DailyRun:
 
     Outputs live under ``root``: ``stock_fact`` and ``adjusted_fact``
     partitioned by day and retailer; ``cluster_rates``, ``budgets``,
-    ``quotas`` and ``adjustments`` partitioned by day; ``_run_log`` records
-    finished jobs. Re-executing with the same ``run_id`` skips the jobs the
-    log names; a new ``run_id`` reruns them all, replacing their partitions.
+    ``quotas`` and ``adjustments`` partitioned by day; ``_run_log`` holds a
+    marker file per finished job. Re-executing with the same ``run_id`` skips
+    the jobs the log names; a new ``run_id`` reruns them all, replacing their
+    partitions.
     """
 
     JOBS = ("stock_fact", "cluster_rates", "budgets", "adjustments", "adjusted_fact")
