@@ -101,3 +101,24 @@ def test_region_days_are_emitted_once_their_bound_passes(spark, small_dir, scrat
     assert emitted.count() == len(once)
     for key, counts in once.items():
         assert counts[1] <= final[key][1]
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark, small_dir, scratch):
+    from shelfspark.operators.facts import pick_per_key
+    from shelfspark.operators.osa import OSA_KEYS
+
+    osa = spark.read.parquet(f"{small_dir}/osa_extract.parquet")
+    target = f"{scratch}/target"
+
+    def merge(rows):
+        return pick_per_key(rows, OSA_KEYS, ["batch_id", "generated_at"], latest=True)
+
+    newer = osa.where(F.col("batch_id") > 20240415)
+    older = osa.where(F.col("batch_id") <= 20240415)
+    jobs.merge_partitions(newer, target, "calendar_dt", merge, osa.schema)
+    jobs.merge_partitions(older, target, "calendar_dt", merge, osa.schema)
+    first = sorted(map(tuple, spark.read.schema(osa.schema).parquet(target).select(*osa.columns).collect()))
+    jobs.merge_partitions(older, target, "calendar_dt", merge, osa.schema)  # the same batch again
+    again = sorted(map(tuple, spark.read.schema(osa.schema).parquet(target).select(*osa.columns).collect()))
+    want = sorted(map(tuple, current_rows(osa).select(*osa.columns).collect()))
+    assert first == again == want
