@@ -25,7 +25,7 @@ from shelfspark.operators import oos
 from shelfspark.plans.config import HISTORY, RUN_DAY, OosRun
 from shelfspark.session import code_fingerprint, file_fingerprint, warehouse_for
 from shelfspark.sinks.writers import read_back, write_partitioned
-from shelfspark.sources.tables import read_table
+from shelfspark.sources.tables import read_table, table_path
 
 OOS_INPUTS = {
     "last_sold": ["day_key", "retailer_key", "venue_key", "item_key", "days_not_sold", "quantity", "net_amount"],
@@ -286,8 +286,6 @@ class DailyRun:
         span = self.run.last - self.run.first + 1
         if self.chunk_bytes is None:
             return self.chunk_days
-        from shelfspark.sources.tables import table_path
-
         p, fs = _fs(self.spark, table_path(self.base, "last_sold"))
         size = fs.getContentSummary(p).getLength()
         return span if size <= self.chunk_bytes else max(1, span * self.chunk_bytes // size)
@@ -299,8 +297,6 @@ class DailyRun:
 
 def run_fingerprint(spark: SparkSession, sf_dir: str, names: list[str]) -> str:
     """Identifies a run's inputs and code: equal fingerprints give equal results."""
-    from shelfspark.sources.tables import table_path
-
     files = file_fingerprint(spark, [table_path(sf_dir, n) for n in names])
     return hashlib.md5(f"{files}|{code_fingerprint()}".encode("utf-8")).hexdigest()
 
