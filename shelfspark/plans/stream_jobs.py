@@ -63,9 +63,7 @@ def oos_status_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = _run_root(spark, sf_dir, "oos_status")
     versions = {name: read_table(spark, sf_dir, name, cols) for name, cols in OOS_INPUTS.items() if name != "last_sold"}
     stream = jobs.table_stream(spark, sf_dir, "last_sold").where(F.col("day_key").between(*HISTORY))
-    jobs.start_status_stream(
-        stream, versions, f"{root}/staging", f"{root}/target", f"{root}/checkpoint", GAP_RULE
-    ).awaitTermination()
+    jobs.start_status_stream(stream, versions, f"{root}/target", f"{root}/checkpoint", GAP_RULE).awaitTermination()
     return spark.read.parquet(f"{root}/target").select(
         F.col("day_key").cast("int").alias("day_key"), *jobs.STREAM_FACT_COLUMNS[1:]
     )

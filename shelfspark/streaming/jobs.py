@@ -388,54 +388,49 @@ STREAM_FACT_COLUMNS = ["day_key", "retailer_key", "venue_key", "item_key", "sale
 def start_status_stream(
     stream: DataFrame,
     versions: dict[str, DataFrame],
-    staging: str,
     target: str,
     checkpoint: str,
     rule: oos.GapRule,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Classify each micro-batch's snapshot days with the versions current on those days.
+    """Classify each micro-batch's snapshot rows with the versions current on their days.
 
-    Snapshot rows are staged per day and epoch (replays overwrite); then
-    every day the batch touched is classified from all its staged rows and
-    its stock-fact partition replaced, so a day split over batches, or a row
-    delivered twice, is still classified once.
+    A row's label depends only on its own day's item-grain parameters, so a
+    batch is classified on its own and merged into the day partitions it
+    touches, with repeated rows counted once. A day split over batches, or a
+    row delivered twice, therefore ends up classified once, and replaying a
+    batch changes nothing.
     """
     cols = ["day_key", "retailer_key", "venue_key", "item_key", "days_not_sold", "quantity", "net_amount"]
+    schema = T.StructType(
+        [
+            T.StructField("day_key", T.IntegerType()),
+            T.StructField("retailer_key", T.LongType()),
+            T.StructField("venue_key", T.LongType()),
+            T.StructField("item_key", T.LongType()),
+            T.StructField("sales_gap", T.IntegerType()),
+            T.StructField("status", T.IntegerType()),
+            T.StructField("gap_threshold", T.DoubleType()),
+        ]
+    )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*cols).withColumn("epoch", F.lit(epoch_id).cast("bigint")).persist()
+        rows = batch.select(*cols).persist()
         try:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day_key", "epoch")
-                .parquet(staging)
-            )
             # The days of one batch: at most the days the source delivers at once.
             days = [r.day_key for r in rows.select("day_key").distinct().collect()]
+            if not days:
+                return
+            tables = dict(versions, last_sold=rows)
+            fact = oos.classify_days(spark, tables, min(days), max(days), rule, None)
+            fact = fact.where(F.col("day_key").isin(days)).select(
+                *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+            )
+            merge_partitions(fact, target, "day_key", lambda r: r.distinct(), schema)
         finally:
             rows.unpersist()
-        if not days:
-            return
-        staged = (
-            spark.read.parquet(staging)
-            .where(F.col("day_key").isin(days))
-            .withColumn("day_key", F.col("day_key").cast("int"))
-            .select(*cols)
-        )
-        tables = dict(versions, last_sold=staged)
-        fact = oos.classify_days(spark, tables, min(days), max(days), rule, None)
-        fact = fact.where(F.col("day_key").isin(days)).select(*STREAM_FACT_COLUMNS)
-        (
-            fact.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_key")
-            .parquet(target)
-        )
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
-

@@ -122,3 +122,26 @@ def test_replaying_a_micro_batch_changes_nothing(spark, small_dir, scratch):
     again = sorted(map(tuple, spark.read.schema(osa.schema).parquet(target).select(*osa.columns).collect()))
     want = sorted(map(tuple, current_rows(osa).select(*osa.columns).collect()))
     assert first == again == want
+
+
+def test_status_stream_over_several_batches_equals_the_backfill(spark, small_dir, scratch):
+    from shelfspark.operators import oos
+    from shelfspark.plans.config import GAP_RULE
+    from shelfspark.plans.oos_jobs import OOS_INPUTS, load_inputs
+
+    root = Path(scratch)
+    folders = _split(spark, small_dir, root / "src", "last_sold", 3, "day_key", descending=True)
+    landing = root / "landing"
+    landing.mkdir()
+    schema = spark.read.parquet(f"{small_dir}/last_sold.parquet").schema
+    tables = load_inputs(spark, small_dir)
+    versions = {k: v for k, v in tables.items() if k != "last_sold"}
+    for folder in folders + folders[:1]:  # the newest days arrive again at the end
+        _arrive(folder, landing, "last_sold")
+        stream = spark.readStream.schema(schema).parquet(str(landing)).where(F.col("day_key").between(19764, 19841))
+        jobs.start_status_stream(stream, versions, str(root / "target"), str(root / "ckpt"), GAP_RULE).awaitTermination()
+    got = spark.read.parquet(str(root / "target")).select(*jobs.STREAM_FACT_COLUMNS)
+    want = oos.classify_days(spark, tables, 19764, 19841, GAP_RULE, None).select(*jobs.STREAM_FACT_COLUMNS).distinct()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert set(OOS_INPUTS) >= set(versions)
