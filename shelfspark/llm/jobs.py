@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.llm.near_duplicates import near_duplicate_components
+from shelfspark.llm.quality_rules import quality_report
 from shelfspark.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and its component of near duplicates."""
     return near_duplicate_components(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and the keep-or-reject verdict of every document."""
+    return quality_report(read_table(spark, folder, "documents"))
