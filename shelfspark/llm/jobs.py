@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfspark.llm.bpe import decode, encode
+from shelfspark.llm.language import identify_languages, train
 from shelfspark.llm.near_duplicates import near_duplicate_components
+from shelfspark.llm.packing import pack_documents
 from shelfspark.llm.quality_rules import quality_report
 from shelfspark.sources.tables import read_table
 
@@ -17,3 +21,37 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the keep-or-reject verdict of every document."""
     return quality_report(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labels.
+
+    ``held_out`` marks the third that the model has not seen.
+    """
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = train(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "language.*"
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to tokens and decoded again, as counts and digests.
+
+    Comparing ``decoded_sha256`` with the text's own digest shows whether a
+    document survives the round trip.
+    """
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    encoded = docs.select("doc_id", encode(spark, "text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode(spark, "ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 1,024 tokens."""
+    return pack_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))
