@@ -10,6 +10,7 @@ from shelfspark.llm.language import identify_languages, train
 from shelfspark.llm.near_duplicates import near_duplicate_components
 from shelfspark.llm.packing import pack_documents
 from shelfspark.llm.quality_rules import quality_report
+from shelfspark.llm.token_counts import count_tokens
 from shelfspark.sources.tables import read_table
 
 
@@ -55,3 +56,14 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 1,024 tokens."""
     return pack_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a context length."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    counted = docs.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        count_tokens(spark, "text").alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
