@@ -10,7 +10,9 @@ from shelfspark.llm.language import identify_languages, train
 from shelfspark.llm.near_duplicates import near_duplicate_components
 from shelfspark.llm.packing import pack_documents
 from shelfspark.llm.quality_rules import quality_report
+from shelfspark.llm.storage import new_folder
 from shelfspark.llm.token_counts import count_tokens
+from shelfspark.llm.warc import RECORDS, read_archives, write_archives
 from shelfspark.sources.tables import read_table
 
 
@@ -67,3 +69,13 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 4096) -
         count_tokens(spark, "text").alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: what each record states."""
+    archives = new_folder(spark, "archives")
+    written = write_archives(read_table(spark, folder, "pages", ["page_id", "url", "html"]), archives)
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    if not written:
+        return spark.createDataFrame([], RECORDS).select(*columns)
+    return read_archives(spark, archives).select(*columns)
