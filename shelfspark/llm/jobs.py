@@ -11,6 +11,7 @@ from shelfspark.llm.near_duplicates import near_duplicate_components
 from shelfspark.llm.packing import pack_documents
 from shelfspark.llm.quality_rules import quality_report
 from shelfspark.llm.storage import new_folder
+from shelfspark.llm.substrings import remove_repeats
 from shelfspark.llm.token_counts import count_tokens
 from shelfspark.llm.warc import RECORDS, read_archives, write_archives
 from shelfspark.sources.tables import read_table
@@ -79,3 +80,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     if not written:
         return spark.createDataFrame([], RECORDS).select(*columns)
     return read_archives(spark, archives).select(*columns)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document has."""
+    return remove_repeats(read_table(spark, folder, "documents", ["doc_id", "text"]))
