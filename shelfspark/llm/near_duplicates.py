@@ -36,6 +36,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 # Index nodes with more fingerprints than this are divided by further bits.
 LARGE_NODE = 20_000
+# Rows that a task searches together; a node is never divided by this.
+ROWS_AT_ONCE = 200_000
 
 
 def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -110,17 +112,17 @@ def _search(max_distance: int):
         return pd.DataFrame({"a": codes.view(np.int64), "b": roots.view(np.int64)})
 
     def search(batches):
-        held = []
+        held, enough = [], ROWS_AT_ONCE
         for batch in batches:
-            if not len(batch):
+            held.append(batch)
+            if sum(map(len, held)) < enough:
                 continue
-            # The last node of a batch may go on in the next one.
-            open_node = batch["node"] == batch["node"].iloc[-1]
-            if held and batch["node"].iloc[0] == held[-1]["node"].iloc[0] and open_node.all():
-                held.append(batch)
-                continue
-            yield links(pd.concat([*held, batch[~open_node]]))
-            held = [batch[open_node]]
+            rows = pd.concat(held)
+            # The last node may go on in the next batch.
+            unfinished = rows["node"] == rows["node"].iloc[-1]
+            yield links(rows[~unfinished])
+            held = [rows[unfinished]]
+            enough = ROWS_AT_ONCE + 2 * len(held[0])
         if held:
             yield links(pd.concat(held))
 
