@@ -1,12 +1,11 @@
 """The out-of-stock jobs: classify, rate clusters, budget, relabel and overlay.
 
-Each job reads the inputs (or what the previous job wrote), writes its
-table partitioned by day, and replaces exactly the partitions it produced,
-so reruns never append duplicates. :class:`DailyRun` chains the five jobs
-(classification split into day chunks sized from the input) and records each
-finished job as a marker file, so a stopped run resumes at the first
-unfinished job. A run id derived from the parameters and a fingerprint of
-the input files and code lets later jobs read what earlier ones wrote.
+Each job reads the inputs (or what the previous job wrote) and writes its
+table partitioned by day. :class:`DailyRun` chains the five jobs
+(classification in chunks of days) and records each finished job as a marker
+file, so a stopped run resumes at the first unfinished job. Every run writes
+to a folder of its own: a rerun replaces all days of its range, also those for
+which changed inputs no longer give rows, and never adds to an earlier run.
 :class:`HistoryBackfill` classifies a span of days, each with the parameter
 versions current on that day.
 """
@@ -14,6 +13,7 @@ versions current on that day.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Callable
 
@@ -146,19 +146,16 @@ def clusters_of(tables: dict[str, DataFrame]) -> DataFrame:
 class DailyRun:
     """The five out-of-stock jobs over a day range, resumable after a stop.
 
-    Outputs live under ``root``: ``stock_fact`` and ``adjusted_fact``
-    partitioned by day and retailer; ``cluster_rates``, ``budgets``,
-    ``quotas`` and ``adjustments`` partitioned by day; ``_run_log`` holds a
-    marker file per finished job. Re-executing with the same ``run_id`` skips
-    the jobs the log names; a new ``run_id`` reruns them all, replacing their
-    partitions.
+    Outputs live under ``<root>/<run id>``: ``stock_fact`` and
+    ``adjusted_fact`` partitioned by day and retailer; ``cluster_rates``,
+    ``budgets``, ``quotas`` and ``adjustments`` partitioned by day; ``_log``
+    holds a marker file per finished job. Re-executing with the same
+    ``run_id`` skips the jobs the log names; a new one runs them all.
     """
 
     JOBS = ("stock_fact", "cluster_rates", "budgets", "adjustments", "adjusted_fact")
 
-    # Bytes of snapshot input one classification job may carry; None sizes
-    # chunks by ``chunk_days`` instead.
-    chunk_bytes: int | None = 64 * 1024**3
+    # Days that one classification job carries.
     chunk_days = 7
 
     def __init__(self, spark: SparkSession, base: str, root: str, run: OosRun | None = None):
@@ -166,11 +163,12 @@ class DailyRun:
         self.base = base
         self.root = root.rstrip("/")
         self.run = run or OosRun()
+        self.run_id = uuid.uuid4().hex
         self._tables: dict[str, DataFrame] | None = None
 
     # -- storage ---------------------------------------------------------
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{self.run_id}/{table}"
 
     def tables(self) -> dict[str, DataFrame]:
         if self._tables is None:
@@ -191,17 +189,9 @@ class DailyRun:
             df = df.where(F.col("retailer_key").isin(list(self.run.rule.retailers)))
         return df
 
-    def _marker_dir(self, run_id: str) -> str:
-        key = hashlib.md5(self.run.key().encode("utf-8")).hexdigest()[:12]
-        return f"{self.path('_run_log')}/{key}/{run_id}"
-
-    def _finished(self, run_id: str) -> set[str]:
-        """Jobs the run log records as finished for ``run_id``."""
-        return set(list_markers(self.spark, self._marker_dir(run_id)))
-
-    def _mark(self, run_id: str, job: str) -> None:
-        """Record ``job`` as finished: an empty marker file, written after the job's data."""
-        touch_marker(self.spark, f"{self._marker_dir(run_id)}/{job}")
+    def finished(self) -> set[str]:
+        """Jobs that the run's log records as finished."""
+        return set(list_markers(self.spark, self.path("_log")))
 
     # -- jobs ------------------------------------------------------------
     def build_stock_fact(self) -> DataFrame:
@@ -244,32 +234,30 @@ class DailyRun:
         run_id: str | None = None,
         until: str = "adjusted_fact",
         after_job: Callable[[str], None] | None = None,
-        force: bool = False,
     ) -> str:
         """Run the jobs in order up to ``until``; returns the run id.
 
-        Jobs the run log already records for ``run_id`` are skipped, so a
-        stopped run resumes at its first unfinished job. ``after_job`` is
-        called with each job's name once it is recorded. ``force`` reruns
-        every job even if the log records it.
+        With the ``run_id`` of a stopped run, its finished jobs are skipped.
+        ``after_job`` is called with each job's name once it is recorded.
         """
-        run_id = run_id or uuid.uuid4().hex
-        done = set() if force else self._finished(run_id)
+        self.run_id = run_id or uuid.uuid4().hex
+        done = self.finished()
         names = [name for name, _ in self.jobs()]
         for job, step in self.jobs()[: names.index(until) + 1]:
             if job in done:
                 continue
             step()
-            self._mark(run_id, job)
+            # The marker is written after the job's data.
+            touch_marker(self.spark, f"{self.path('_log')}/{job}")
             if after_job is not None:
                 after_job(job)
-        return run_id
+        return self.run_id
 
     def jobs(self) -> list[tuple[str, Callable[[], None]]]:
         """The run's jobs in order, as ``(name, step)``.
 
-        Classification runs as one job per chunk of days (one chunk when the
-        input is small); ``stock_fact`` then marks all days classified.
+        Classification runs as one job per chunk of days; ``stock_fact`` then
+        marks all days classified.
         """
         chunks = [
             (f"stock_fact_{a}_{b}", lambda a=a, b=b: self._stock_fact_chunk(a, b)) for a, b in self.chunks()
@@ -277,21 +265,8 @@ class DailyRun:
         rest = [(job, getattr(self, f"job_{job}")) for job in self.JOBS if job != "stock_fact"]
         return chunks + [("stock_fact", lambda: None)] + rest
 
-    def chunk_length(self) -> int:
-        """Days per chunk: the whole span when the snapshot input fits one chunk's budget.
-
-        The snapshot table's size comes from file-system metadata; a table of
-        ``B`` bytes over the span gets chunks of ``span x budget / B`` days.
-        """
-        span = self.run.last - self.run.first + 1
-        if self.chunk_bytes is None:
-            return self.chunk_days
-        p, fs = _fs(self.spark, table_path(self.base, "last_sold"))
-        size = fs.getContentSummary(p).getLength()
-        return span if size <= self.chunk_bytes else max(1, span * self.chunk_bytes // size)
-
     def chunks(self) -> list[tuple[int, int]]:
-        r, n = self.run, self.chunk_length()
+        r, n = self.run, self.chunk_days
         return [(d, min(d + n - 1, r.last)) for d in range(r.first, r.last + 1, n)]
 
 
@@ -307,25 +282,32 @@ def run_root(spark: SparkSession, sf_dir: str, run: OosRun) -> str:
     return f"{warehouse_for(spark, sf_dir)}/oos/{tag}"
 
 
-def _daily_run(spark: SparkSession, sf_dir: str, run: OosRun | None = None) -> DailyRun:
-    run = run or OosRun()
-    return DailyRun(spark, sf_dir, run_root(spark, sf_dir, run), run)
+def _log_folder(runner: DailyRun, until: str, inputs: list[str]) -> str:
+    """Where runs of the same parameters, input files and code are logged."""
+    return f"{runner.root}/_runs/{until}/{run_fingerprint(runner.spark, runner.base, inputs)}"
 
 
-def _run_daily(spark: SparkSession, sf_dir: str, until: str, run: OosRun | None = None) -> DailyRun:
-    """Run the chain up to ``until``, resuming a finished run of the same inputs and code.
+def _run_ids(spark: SparkSession, log: str, state: str) -> set[str]:
+    return {name.removeprefix(state) for name in list_markers(spark, log) if name.startswith(state)}
 
-    The run id is derived from the run's parameters, the input files and the
-    library code, so jobs another query already finished for the same run
-    are read, not recomputed; any change of input or code starts afresh.
-    """
-    runner = _daily_run(spark, sf_dir, run)
-    names = list(OOS_INPUTS) + list(GEO_INPUTS)
-    run_id = hashlib.md5(f"{runner.run.key()}|{run_fingerprint(spark, sf_dir, names)}".encode("utf-8")).hexdigest()
+
+def _complete(runner: DailyRun, until: str, inputs: list[str]) -> DailyRun:
+    """Run the jobs up to ``until``, resuming the last such run if it was stopped."""
+    spark, log = runner.spark, _log_folder(runner, until, inputs)
+    stopped = _run_ids(spark, log, "started-") - _run_ids(spark, log, "finished-")
+    run_id = max(stopped, default=f"{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+    touch_marker(spark, f"{log}/started-{run_id}")
     runner.execute(run_id=run_id, until=until)
+    touch_marker(spark, f"{log}/finished-{run_id}")
     return runner
 
 
+def _run_daily(spark: SparkSession, sf_dir: str, until: str, run: OosRun | None = None) -> DailyRun:
+    """Run the chain up to ``until`` over the run's days."""
+    run = run or OosRun()
+    return _complete(DailyRun(spark, sf_dir, run_root(spark, sf_dir, run), run), until, [*OOS_INPUTS, *GEO_INPUTS])
+
+
 # ---------------------------------------------------------------------------
 # Registered jobs: each takes (spark, folder of input tables).
 # ---------------------------------------------------------------------------
@@ -404,27 +386,33 @@ class HistoryBackfill(DailyRun):
         df = _days(read_back(self.spark, self.path("stock_fact_history"), STOCK_FACT_SCHEMA), self.run)
         return df.where(F.col("retailer_key").isin(list(self.run.rule.retailers)))
 
-def _backfill(spark: SparkSession, sf_dir: str, span: tuple[int, int], rerun: bool) -> HistoryBackfill:
+
+def _backfill(spark: SparkSession, sf_dir: str, span: tuple[int, int]) -> HistoryBackfill:
     run = OosRun(first=span[0], last=span[1], versions=None)
-    runner = HistoryBackfill(spark, sf_dir, run_root(spark, sf_dir, run), run)
-    fingerprint = run_fingerprint(spark, sf_dir, list(OOS_INPUTS))
-    run_id = hashlib.md5(f"{run.key()}|{fingerprint}".encode("utf-8")).hexdigest()
-    runner.execute(run_id=run_id, until="stock_fact_history", force=rerun)
-    return runner
+    return HistoryBackfill(spark, sf_dir, run_root(spark, sf_dir, run), run)
 
 
 def stock_fact_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] = HISTORY) -> DataFrame:
-    """The stored stock-fact history of ``span``, backfilled first unless current.
+    """The stored stock-fact history of ``span``, for reports.
 
-    Reports read the history table the backfill job wrote; the backfill
-    runs only when no finished run of the same inputs and code exists.
+    This is the last finished backfill of the same inputs and code; without
+    one, the backfill runs first.
     """
-    return _backfill(spark, sf_dir, span, rerun=False).read_history()
+    runner = _backfill(spark, sf_dir, span)
+    log = _log_folder(runner, "stock_fact_history", list(OOS_INPUTS))
+    finished = _run_ids(spark, log, "finished-")
+    if finished:
+        runner.run_id = max(finished)
+    else:
+        _complete(runner, "stock_fact_history", list(OOS_INPUTS))
+    return runner.read_history()
 
 
 def oos_status_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the stock-fact history, each day with its own parameter versions."""
-    return _backfill(spark, sf_dir, HISTORY, rerun=True).read_history()
+    runner = _backfill(spark, sf_dir, HISTORY)
+    _complete(runner, "stock_fact_history", list(OOS_INPUTS))
+    return runner.read_history()
 
 
 def _single_day_calendar(spark: SparkSession):

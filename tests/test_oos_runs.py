@@ -59,11 +59,11 @@ def test_resume_after_a_stop_and_rerun_change_nothing(spark, small_dir, scratch)
         runner.execute(run_id="r1", after_job=stop_after_budgets)
     except Stop:
         pass
-    done = runner._finished("r1")
+    done = runner.finished()
     assert {"stock_fact", "cluster_rates", "budgets"} <= done and "adjustments" not in done
     runner.execute(run_id="r1")
     first = sorted(map(tuple, runner.read("adjusted_fact").collect()))
-    runner.execute(run_id="r2")  # a whole new run replaces partitions
+    runner.execute(run_id="r2")  # a whole new run
     again = sorted(map(tuple, runner.read("adjusted_fact").collect()))
     assert first == again
     assert len(first) == runner.read("stock_fact").count()
@@ -75,8 +75,6 @@ def test_backfill_in_chunks_resumes_and_equals_one_pass(spark, small_dir, scratc
 
     run = OosRun(first=19764, last=19841, versions=None)
     backfill = HistoryBackfill(spark, small_dir, f"{scratch}/hist", run)
-    assert [n for n, _ in backfill.jobs()] == ["days_19764_19841", "stock_fact_history"]  # small input: one chunk
-    backfill.chunk_bytes = None  # chunk by days instead
     names = [n for n, _ in backfill.jobs()]
     assert names[-1] == "stock_fact_history" and len(names) == 4
 
@@ -91,7 +89,7 @@ def test_backfill_in_chunks_resumes_and_equals_one_pass(spark, small_dir, scratc
         backfill.execute(run_id="h", until="stock_fact_history", after_job=stop_after_first)
     except Stop:
         pass
-    assert backfill._finished("h") == {names[0]}
+    assert backfill.finished() == {names[0]}
     backfill.execute(run_id="h", until="stock_fact_history")
     got = sorted(map(tuple, backfill.read_history().collect()))
     once = oos.classify_days(spark, load_inputs(spark, small_dir), run.first, run.last, run.rule, None)
@@ -100,7 +98,6 @@ def test_backfill_in_chunks_resumes_and_equals_one_pass(spark, small_dir, scratc
 
 def test_week_classified_in_day_chunks_equals_one_job(spark, small_dir, scratch):
     runner = _runner(spark, small_dir, scratch)
-    runner.chunk_bytes = None
     runner.chunk_days = 3
     assert [n for n, _ in runner.jobs()][:4] == [
         "stock_fact_19835_19837", "stock_fact_19838_19840", "stock_fact_19841_19841", "stock_fact"
@@ -109,3 +106,34 @@ def test_week_classified_in_day_chunks_equals_one_job(spark, small_dir, scratch)
     chunked = sorted(map(tuple, runner.read("stock_fact").collect()))
     whole = sorted(map(tuple, runner.build_stock_fact().collect()))
     assert chunked == whole
+
+
+def _changed_tables(spark, source, target, days):
+    """The run's input tables, with only some days' snapshots and no stock gaps left to relabel."""
+    for name in ["last_sold", "gap_thresholds", "velocity", "spike_events", "item_catalog", "venues", "fips_attrs", "fips_clusters"]:
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "last_sold":
+            table = table.where(F.col("day_key").isin(days)).withColumn("days_not_sold", F.lit(0))
+        table.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+
+
+def test_a_rerun_after_an_input_refresh_equals_a_fresh_folder(spark, mid_dir, scratch):
+    from shelfspark.plans import oos_jobs
+
+    jobs = [
+        oos_jobs.oos_adjusted_fact_load, oos_jobs.oos_status_adjustment_load, oos_jobs.oos_cluster_rates_load,
+        oos_jobs.oos_status_history_backfill, oos_jobs.stock_fact_history,
+    ]
+    refreshed, fresh = f"{scratch}/refreshed", f"{scratch}/fresh"
+    _changed_tables(spark, mid_dir, refreshed, [])
+    for name in ("last_sold",):
+        spark.read.parquet(f"{mid_dir}/{name}.parquet").write.mode("overwrite").parquet(f"{refreshed}/{name}.parquet")
+    before = [job(spark, refreshed).count() for job in jobs]
+    assert all(before)
+    for folder in (refreshed, fresh):
+        _changed_tables(spark, mid_dir, folder, [19836, 19838])
+    spark.catalog.clearCache()
+    for job, rows in zip(jobs, before):
+        again = sorted(map(repr, job(spark, refreshed).collect()))
+        assert again == sorted(map(repr, job(spark, fresh).collect()))
+        assert len(again) < rows
