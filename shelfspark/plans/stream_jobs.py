@@ -55,7 +55,8 @@ def osa_stream_region_day_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = _run_root(spark, sf_dir, "region_day")
     stream = jobs.table_stream(spark, sf_dir, "osa_extract")
     jobs.start_region_day_counts(stream, f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return jobs.region_day_counts(spark, f"{root}/out")
+    jobs.emit_open_days(spark, f"{root}/out")
+    return jobs.emitted_region_days(spark, f"{root}/out")
 
 
 def oos_status_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def touched_partitions(table: DataFrame, partition_col: str, values: list) -> DataFrame:
+    """The rows of the named partitions; a null value names the partition of nulls."""
+    chosen = F.col(partition_col).isin([value for value in values if value is not None])
+    return table.where(chosen | F.col(partition_col).isNull() if None in values else chosen)
+
+
 def merge_partitions(
     batch: DataFrame,
     target: str,
@@ -65,15 +71,19 @@ def merge_partitions(
 
     The touched partitions are read, combined with the batch by ``merge``,
     checkpointed (cutting the read from the plan) and written back with
-    dynamic partition overwrite; other partitions are not read or written.
+    dynamic partition overwrite; other partitions are not read or written. The
+    names of the touched ones, the few days that a batch carries, are collected
+    so that the scan is pruned to their folders.
     """
     spark = batch.sparkSession
     rows = batch.select(*schema.fieldNames())
     if _exists(spark, target):
-        touched = rows.select(partition_col).distinct()
-        existing = spark.read.schema(schema).parquet(target).join(touched, partition_col, "left_semi")
-        rows = existing.select(*schema.fieldNames()).unionByName(rows)
-    merged = merge(rows).select(*schema.fieldNames()).checkpoint()
+        touched = [row[0] for row in rows.select(partition_col).distinct().collect()]
+        existing = touched_partitions(spark.read.schema(schema).parquet(target), partition_col, touched)
+        merged = merge(existing.select(*schema.fieldNames()).unionByName(rows)).checkpoint()
+    else:
+        merged = merge(rows)
+    merged = merged.select(*schema.fieldNames())
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -136,14 +146,11 @@ def start_first_arrival(
     day partitions. A later-arriving row from an earlier file therefore
     replaces the kept one.
     """
-    rest = [c for c in stream.columns if c not in INVENTORY_KEYS and c != "file_id"]
+    rest = [c for c in FIRST_ARRIVAL_COLUMNS if c not in INVENTORY_KEYS and c != "file_id"]
     packed = F.min(F.struct(F.col("file_id"), *[F.col(c) for c in rest])).alias("row")
     firsts = stream.groupBy(*INVENTORY_KEYS).agg(packed)
     flat = [F.col(k) for k in INVENTORY_KEYS] + [F.col(f"row.{c}").alias(c) for c in ["file_id", *rest]]
-    schema = T.StructType(
-        [stream.schema[c] for c in INVENTORY_KEYS] + [stream.schema[c] for c in ["file_id", *rest]]
-    )
-    schema = T.StructType([schema[c] for c in FIRST_ARRIVAL_COLUMNS])
+    schema = T.StructType([stream.schema[c] for c in FIRST_ARRIVAL_COLUMNS])
 
     def merge(rows: DataFrame) -> DataFrame:
         return pick_per_key(rows, INVENTORY_KEYS, ["file_id"], latest=False)
@@ -284,8 +291,8 @@ def start_region_day_counts(
     do not depend on arrival order. Each batch writes under its epoch id
     (replays overwrite), and flagged pairs are kept distinct per batch.
     After each batch, the region/days whose bound the stream's clock (the
-    latest ``generated_at`` seen) has passed are emitted once to
-    ``<root>/emitted``, partitioned by day.
+    latest ``generated_at`` seen) has passed are emitted to ``<root>/emitted``,
+    and emitted again if later rows changed their counts.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -308,48 +315,50 @@ def start_region_day_counts(
             .write.mode("overwrite")
             .parquet(f"{root}/pairs/epoch={epoch_id}")
         )
-        emit_closed_days(batch.sparkSession, root, grace_days)
+        emit_changes(region_day_counts(batch.sparkSession, root, grace_days, only_closed=True), root, epoch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
+EMITTED_COLUMNS = ["region", "calendar_dt", "flagged_pairs", "on_time_rows", "late_rows"]
 EMITTED_SCHEMA = T.StructType(
     [
         T.StructField("region", T.StringType()),
+        T.StructField("calendar_dt", T.StringType()),
         T.StructField("flagged_pairs", T.LongType()),
         T.StructField("on_time_rows", T.LongType()),
         T.StructField("late_rows", T.LongType()),
-        T.StructField("calendar_dt", T.StringType()),
+        T.StructField("epoch", T.LongType()),
     ]
 )
 
 
-def emit_closed_days(spark: SparkSession, root: str, grace_days: int = 4) -> None:
-    """Write the closed region/days not yet emitted; each is emitted once.
+def emit_changes(counts: DataFrame, root: str, epoch_id: int) -> None:
+    """Emit the region/days of ``counts`` that are new or differ from what was emitted.
 
-    A day's partition is written only while it is absent, so replays and
-    later batches never rewrite an emitted day.
+    They are written under the batch's epoch id and compared with earlier
+    epochs only, so replaying a batch writes the same rows again.
     """
-    closed = region_day_counts(spark, root, grace_days, only_closed=True)
-    target = f"{root}/emitted"
-    if _exists(spark, target):
-        done = spark.read.schema(EMITTED_SCHEMA).parquet(target).select("calendar_dt").distinct()
-        closed = closed.join(done, "calendar_dt", "left_anti")
-    (
-        closed.select(*EMITTED_SCHEMA.fieldNames())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("calendar_dt")
-        .parquet(target)
-    )
+    spark = counts.sparkSession
+    if _exists(spark, f"{root}/emitted"):
+        counts = counts.exceptAll(emitted_region_days(spark, root, before=epoch_id))
+    counts.select(*EMITTED_COLUMNS).write.mode("overwrite").parquet(f"{root}/emitted/epoch={epoch_id}")
+
+
+def emit_open_days(spark: SparkSession, root: str, grace_days: int = 4) -> None:
+    """At the end of the stream, emit also the region/days whose bound hasn't passed."""
+    last = spark.read.option("basePath", f"{root}/counts").parquet(f"{root}/counts").agg(F.max("epoch")).first()[0]
+    emit_changes(region_day_counts(spark, root, grace_days), root, (last or 0) + 1)
 
 
-def emitted_region_days(spark: SparkSession, root: str) -> DataFrame:
-    """The region/days emitted so far, each once its lateness bound had passed."""
-    cols = ["region", "calendar_dt", "flagged_pairs", "on_time_rows", "late_rows"]
-    return spark.read.schema(EMITTED_SCHEMA).parquet(f"{root}/emitted").select(*cols)
+def emitted_region_days(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """Each emitted region/day as it was last emitted (``before`` an epoch, if given)."""
+    emitted = spark.read.schema(EMITTED_SCHEMA).parquet(f"{root}/emitted")
+    if before is not None:
+        emitted = emitted.where(F.col("epoch") < before)
+    return pick_per_key(emitted, ["region", "calendar_dt"], ["epoch"]).select(*EMITTED_COLUMNS)
 
 
 def region_day_counts(spark: SparkSession, root: str, grace_days: int = 4, only_closed: bool = False) -> DataFrame:
