@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspark.operators import dimensions as dims
-from shelfspark.session import warehouse_for
+from shelfspark.operators.facts import pick_per_key
+from shelfspark.session import path_exists, warehouse_for
 from shelfspark.sinks.writers import export_delimited, read_back
 from shelfspark.sources.tables import read_table
 
@@ -127,8 +128,9 @@ def publish_keyed_dimension(spark: SparkSession, batch: DataFrame, root: str) ->
     """Stage a batch, key it, append it to history, overwrite the published dimension.
 
     Steps run in that order; the batch's largest file id is its batch id. The
-    published dimension holds each order line's latest keyed row and a
-    ``po_dim_key`` per line that never changes.
+    published dimension holds one row per order line, from its latest file,
+    with a ``po_dim_key`` that never changes. The batch's lines are merged
+    into it; the history isn't read again.
     """
     batch_id = batch.agg(F.max("file_id")).first()[0]
     stage_path = f"{root}/po_stage"
@@ -144,21 +146,21 @@ def publish_keyed_dimension(spark: SparkSession, batch: DataFrame, root: str) ->
         .partitionBy("file_id")
         .parquet(history_path)
     )
-    history = spark.read.parquet(history_path).withColumn("file_id", F.col("file_id").cast("bigint"))
-    lines = history.select(F.concat_ws("|", "po_num", F.col("po_line").cast("string")).alias("natural_key"))
+    arrived = pick_per_key(keyed.select(*cols), ["po_num", "po_line"], ["file_id"])
+    lines = arrived.select(F.concat_ws("|", "po_num", F.col("po_line").cast("string")).alias("natural_key"))
     line_path = f"{root}/po_line_keys"
     line_dim = _read_or_empty(spark, line_path, DIM_SCHEMA)
     dims.assign_surrogate_keys(lines, line_dim, "natural_key").withColumn(
         "file_id", F.lit(batch_id).cast("bigint")
     ).select(*DIM_SCHEMA.fieldNames()).write.mode("append").parquet(line_path)
     line_keys = read_back(spark, line_path, DIM_SCHEMA).select("natural_key", F.col("member_key").alias("po_dim_key"))
-    latest = history.groupBy("po_num", "po_line").agg(F.max("file_id").alias("file_id")).join(
-        history, ["po_num", "po_line", "file_id"]
-    )
-    published = latest.withColumn(
+    published = arrived.withColumn(
         "natural_key", F.concat_ws("|", "po_num", F.col("po_line").cast("string"))
     ).join(line_keys, "natural_key").select("po_dim_key", *cols)
     published_path = f"{root}/po_dim"
+    if path_exists(spark, published_path):
+        merged = spark.read.parquet(published_path).unionByName(published)
+        published = pick_per_key(merged, ["po_num", "po_line"], ["file_id"]).checkpoint()
     published.write.mode("overwrite").parquet(published_path)
     return spark.read.parquet(published_path)
 
@@ -171,9 +173,12 @@ def po_dimension_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def po_dimension_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct order-dimension key rows, nulls filled with 30000, as one pipe-delimited file."""
+    """Distinct attribute-key rows of the order dimension, nulls filled with 30000, as one pipe-delimited file.
+
+    Without the lines' own keys the combinations stay few enough for one file.
+    """
     published = po_dimension_publish(spark, sf_dir)
-    key_cols = ["po_dim_key", *[f"{a}_key" for a in PO_ATTRIBUTES]]
+    key_cols = [f"{a}_key" for a in PO_ATTRIBUTES]
     rows = dims.extract_dimension(published, key_cols)
     path = f"{warehouse_for(spark, sf_dir)}/po_dimension/extract"
     export_delimited(rows, path, sep="|", header=False, single_file=True)

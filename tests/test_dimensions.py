@@ -137,3 +137,18 @@ def test_publish_is_stable_and_extract_round_trips(spark, small_dir, scratch):
     back = read_delimited_feed(spark, f"{scratch}/extract", key_cols).select(*[F.col(c).cast("bigint") for c in key_cols])
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     assert back.where(F.greatest(*[F.col(c).isNull() for c in key_cols])).count() == 0
+
+
+def test_published_dimension_has_one_row_per_order_line(spark, small_dir, scratch):
+    from shelfspark.plans.dimension_jobs import publish_keyed_dimension
+
+    staging = spark.read.parquet(f"{small_dir}/po_staging.parquet")
+    batch = staging.where(F.col("file_id") == staging.agg(F.max("file_id")).first()[0])
+    twice = batch.unionByName(batch.withColumn("po_status", F.lit("Also in this file")))
+    first = publish_keyed_dimension(spark, twice, f"{scratch}/po").collect()
+    lines = {(row["po_num"], row["po_line"]): row["po_dim_key"] for row in first}
+    assert len(first) == len(lines) == len(set(lines.values())) == batch.select("po_num", "po_line").distinct().count()
+    later = staging.where(F.col("file_id") < batch.first()["file_id"])
+    again = {(r["po_num"], r["po_line"]): r for r in publish_keyed_dimension(spark, later, f"{scratch}/po").collect()}
+    assert len(again) == staging.select("po_num", "po_line").distinct().count()
+    assert all(again[line]["po_dim_key"] == key for line, key in lines.items())
