@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import inventory
 from shelfspark.session import warehouse_for
-from shelfspark.sinks.writers import append_parquet, read_back, write_partitioned
+from shelfspark.sinks.writers import append_missing, read_back, write_partitioned
 from shelfspark.sources.tables import read_table
 
 
 def inventory_first_arrival_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """De-duplicate the inventory fact keeping the earliest file's row, and append it.
 
-    Each load appends to its own batch folder under the target, so the
-    returned rows are exactly what this load stored.
+    The stored data set holds each SKU, store and day once: a load appends
+    only the keys that it lacks, so running it again adds nothing.
     """
-    inv = read_table(spark, sf_dir, "inventory_fact")
-    result = inventory.first_arrival(inv)
-    path = f"{warehouse_for(spark, sf_dir)}/inventory_first_arrival/load={uuid.uuid4().hex}"
-    append_parquet(result, path)
+    result = inventory.first_arrival(read_table(spark, sf_dir, "inventory_fact"))
+    path = f"{warehouse_for(spark, sf_dir)}/inventory_first_arrival"
+    append_missing(result, path, inventory.INVENTORY_KEYS)
     return read_back(spark, path, result.schema)
 
 

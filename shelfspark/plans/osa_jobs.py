@@ -8,6 +8,7 @@ exactly the dates they carry.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,17 @@ from pyspark.sql import types as T
 from shelfspark.operators import incremental
 from shelfspark.operators import osa as osa_ops
 from shelfspark.plans.config import OsaRun
-from shelfspark.session import warehouse_for
-from shelfspark.sinks.writers import export_delimited, read_back
+from shelfspark.session import path_exists, warehouse_for
+from shelfspark.sinks.writers import NULL_MARK, TIMESTAMP_FORMAT, export_delimited, read_back
 from shelfspark.sources.dated import existing_slices, read_dated_partitions
 from shelfspark.sources.feeds import register_raw_table
 from shelfspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# What decides which delivered row of a store, item and date is current.
+CURRENT_ROW_COLUMNS = ["region", "calendar_dt", "store_nbr", "item_nbr", "batch_id", "generated_at"]
+
 RAW_COLUMNS = [
     "region",
     "calendar_dt",
@@ -117,6 +121,15 @@ def landed_slices(spark: SparkSession, landing: str, run: OsaRun) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in EXTRACT_SCHEMA.fields if f.name in df.columns])
 
 
+def append_log(rows: DataFrame, path: str) -> None:
+    """Append the audit rows of files that the log doesn't hold yet for their process date."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        logged = spark.read.schema(LOG_SCHEMA).parquet(path).select("source_file", "process_date")
+        rows = rows.join(logged, ["source_file", "process_date"], "left_anti")
+    rows.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(path)
+
+
 def regional_reload(
     spark: SparkSession, osa: DataFrame | str, root: str, run: OsaRun, table: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -147,8 +160,7 @@ def regional_reload(
         loaded = incremental.stamp_load_columns(_raw_rows(current), "calendar_dt", run.today)
         raw_path = f"{root}/raw_osa"
         incremental.restate_partitions(loaded, raw_path, "calendar_dt")
-        log_rows = incremental.load_log_rows(current, "daily", run.today)
-        log_rows.write.mode("append").parquet(f"{root}/load_log")
+        append_log(incremental.load_log_rows(current, "daily", run.today), f"{root}/load_log")
     finally:
         current.unpersist()
     if table:
@@ -178,9 +190,10 @@ def load_log_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     osa = _osa(spark, sf_dir)
     regions = F.col("region").isin(list(run.regions))
     window = F.col("calendar_dt").between(first.isoformat(), anchor.isoformat())
-    current = osa_ops.current_rows(osa.where(regions & window), run.visible_batch)
+    used = osa.where(regions & window).select(*CURRENT_ROW_COLUMNS, "file_path")
+    current = osa_ops.current_rows(used, run.visible_batch)
     rows = incremental.load_log_rows(current, "daily", run.today).select(*LOG_SCHEMA.fieldNames())
-    rows.write.mode("append").parquet(f"{_root(spark, sf_dir)}/load_log")
+    append_log(rows, f"{_root(spark, sf_dir)}/load_log")
     return rows
 
 
@@ -200,8 +213,8 @@ def daily_increment_load(
         return None
     rows = incremental.stamp_load_columns(_raw_rows(current), "calendar_dt", run.today, batch=False)
     out = f"{root}/daily_export/{due.strftime('%Y%m%d')}"
-    export_delimited(rows, out, header=True, single_file=False)
-    incremental.load_log_rows(current, "daily", run.today).write.mode("append").parquet(f"{root}/daily_load_log")
+    export_delimited(rows, out, header=True, single_file=False, null_value=NULL_MARK)
+    append_log(incremental.load_log_rows(current, "daily", run.today), f"{root}/daily_load_log")
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("tx_date", "load_date")])
     return (
         spark.read.schema(schema)
@@ -209,6 +222,8 @@ def daily_increment_load(
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("nullValue", NULL_MARK)
         .csv(out)
     )
 
@@ -229,6 +244,8 @@ def service_level_full_refresh(
     path = f"{_root(spark, sf_dir)}/service_level"
     if not incremental.full_refresh(delivered, path):
         log.warning("no files delivered for %s; table unchanged", load_date)
+        if not path_exists(spark, path):
+            delivered.write.parquet(path)
     register_raw_table(spark, table, path)
     return spark.table(table).select(*EXTRACT_SCHEMA.fieldNames())
 
@@ -249,14 +266,17 @@ def partition_restatement_apply(
 def restatement_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table as replaying every delivery in batch order leaves it.
 
-    Each date ends up with the rows of the last batch that carried it; that
-    closed form is computed in one pass and written with date-partition
-    replacement.
+    Starts from an empty table. Each batch, read by itself, replaces the dates
+    it carries; there is one batch per day of deliveries.
     """
-    osa = _osa(spark, sf_dir).select(*RAW_COLUMNS).distinct()
-    replayed = incremental.latest_batch_per_date(osa)
-    path = f"{_root(spark, sf_dir)}/replayed_osa"
-    incremental.restate_partitions(_raw_rows(replayed), path, "calendar_dt")
+    osa = _osa(spark, sf_dir).select(*RAW_COLUMNS)
+    path = f"{_root(spark, sf_dir)}/replayed_osa/{uuid.uuid4().hex}"
+    batches = sorted(row.batch_id for row in osa.select("batch_id").distinct().collect() if row.batch_id is not None)
+    if not batches:
+        _raw_rows(osa.limit(0)).write.parquet(path)
+    for batch in batches:
+        rows = osa.where(F.col("batch_id") == batch).distinct()
+        incremental.restate_partitions(_raw_rows(rows), path, "calendar_dt")
     return read_back(spark, path, RAW_SCHEMA)
 
 
@@ -269,8 +289,8 @@ def feed_freshness_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lost_sales_by_region_week(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lost sales and flagged store/items per region and Saturday-anchored week."""
-    current = osa_ops.current_rows(_osa(spark, sf_dir), OsaRun().visible_batch)
-    return osa_ops.lost_sales_by_region_week(current)
+    used = _osa(spark, sf_dir).select(*CURRENT_ROW_COLUMNS, "osa_flag", "lost_sales_amt")
+    return osa_ops.lost_sales_by_region_week(osa_ops.current_rows(used, OsaRun().visible_batch))
 
 
 def osa_calibration_by_bin(spark: SparkSession, sf_dir: str) -> DataFrame:

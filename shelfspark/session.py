@@ -48,6 +48,12 @@ def warehouse_for(spark: SparkSession, source: str, area: str = "warehouse") ->
     return f"{work_dir(spark)}/shelfspark/{area}/{tag}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that ``path`` names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths``: names, sizes and modification times.
 

@@ -12,9 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.operators.incremental import stamp_load_columns
+from shelfspark.session import path_exists
+
+
+NULL_MARK = r"\N"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_partitioned(
@@ -38,9 +44,14 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Parquet dataset in one write."""
-    df.write.mode("overwrite").parquet(path)
+def append_missing(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows of ``df`` whose keys the dataset at ``path`` doesn't hold; keys may be null."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema(df.schema).parquet(path).select(*[F.col(key).alias(f"stored_{key}") for key in keys])
+        same = [df[key].eqNullSafe(stored[f"stored_{key}"]) for key in keys]
+        df = df.join(stored, same, "left_anti")
+    append_parquet(df, path)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -73,12 +84,14 @@ def export_delimited(
     header: bool = False,
     single_file: bool = True,
     escape: str = '"',
+    null_value: str = "",
 ) -> None:
     """Overwrite ``path`` with delimited text; one file when ``single_file``.
 
     A single file means one writing task, which suits small extracts only.
     Quotes inside fields are doubled, the same convention the feed reader
-    expects, so the output reads back unchanged.
+    expects; outer spaces and microseconds are kept. With a ``null_value`` such as
+    ``NULL_MARK``, readers that know it also tell nulls from empty texts.
     """
     out = df.repartition(1) if single_file else df
     (
@@ -87,8 +100,11 @@ def export_delimited(
         .option("header", header)
         .option("quote", '"')
         .option("escape", escape)
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("nullValue", null_value)
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
 

@@ -122,3 +122,27 @@ def test_scan_table_prunes_partitions(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "day_key" in plan.split("PartitionFilters: [", 1)[1]
     assert df.count() == 4
+
+
+def test_delimited_text_keeps_spaces_empties_and_microseconds(spark, scratch):
+    from shelfspark.sinks.writers import NULL_MARK, TIMESTAMP_FORMAT, export_delimited
+
+    rows = spark.sql(
+        "SELECT * FROM VALUES (' a ', '', timestamp'2024-04-21 01:02:03.456789'), (null, '\"|', null) AS t(x, y, at)"
+    )
+    export_delimited(rows, f"{scratch}/text", header=True, null_value=NULL_MARK)
+    back = spark.read.schema(rows.schema).csv(
+        f"{scratch}/text", sep="|", header=True, quote='"', escape='"', timestampFormat=TIMESTAMP_FORMAT, nullValue=NULL_MARK
+    )
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.collect()))
+
+
+def test_appending_missing_keys_twice_adds_nothing(spark, scratch):
+    from shelfspark.sinks.writers import append_missing
+
+    rows = spark.createDataFrame([(1, None, "a"), (None, 2, "b")], "k long, j long, v string")
+    append_missing(rows, f"{scratch}/set", ["k", "j"])
+    append_missing(rows.unionByName(rows.selectExpr("k + 1 AS k", "j", "v").where("k = 2")), f"{scratch}/set", ["k", "j"])
+    assert sorted(map(repr, spark.read.parquet(f"{scratch}/set").select("k", "v").collect())) == [
+        "Row(k=1, v='a')", "Row(k=2, v='a')", "Row(k=None, v='b')"
+    ]
