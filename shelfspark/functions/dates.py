@@ -44,8 +44,8 @@ def parse_text_date(text: Column | str) -> Column:
     real calendar day, so ``20240230`` gives null.
     """
     t = F.col(text) if isinstance(text, str) else text
-    dashed = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    compact = t.rlike(r"^[0-9]{8}$")
+    dashed = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    compact = t.rlike(r"^[0-9]{8}\z")
     return (
         F.when(dashed, F.try_to_date(t, "yyyy-MM-dd"))
         .when(compact, F.try_to_date(t, "yyyyMMdd"))

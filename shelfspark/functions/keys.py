@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction; surrounding spaces are trimmed first.
-_NUMERIC_KEY = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+_NUMERIC_KEY = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 
 def lenient_int_key(value: Column | str) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators.facts import pick_per_key
 from shelfspark.functions.dates import day_key_to_date, saturday_on_or_before
 from shelfspark.operators.oos import IN_STOCK, OUT_OF_STOCK
 
@@ -128,15 +129,17 @@ def threshold_version_drift(gap_thresholds: DataFrame) -> DataFrame:
 def phantom_inventory_conflicts(fact: DataFrame, latest_inventory: DataFrame) -> DataFrame:
     """Out-of-stock store/item/days where the inventory shows stock on hand.
 
-    ``latest_inventory`` is the latest delivered row per SKU, store and day.
+    ``latest_inventory`` is the latest delivered row per SKU, store and day. Of
+    several SKUs of one item, the one with the most stock on hand counts.
     """
-    inv = latest_inventory.where(F.col("onsite_onhand_qty") > 0).select(
+    stocked = latest_inventory.where(F.col("onsite_onhand_qty") > 0).select(
         F.col("tm_dim_key").alias("day_key"),
         F.col("venue_dim_key").alias("venue_key"),
         F.col("item_dim_key").alias("item_key"),
         "onsite_onhand_qty",
         "on_order_qty",
     )
+    inv = pick_per_key(stocked, ["day_key", "venue_key", "item_key"], ["onsite_onhand_qty", "on_order_qty"])
     oos = fact.where(_oos()).select("day_key", "retailer_key", "venue_key", "item_key", "sales_gap")
     return oos.join(inv, ["day_key", "venue_key", "item_key"]).select(
         "day_key", "retailer_key", "venue_key", "item_key", "sales_gap", "onsite_onhand_qty", "on_order_qty"

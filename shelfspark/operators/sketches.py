@@ -6,36 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, log_entries: int = 14) -> DataFrame:
     """Per column: exact non-null count and an estimated distinct count of its text values.
 
-    One unpivot feeds a HyperLogLog++ sketch per column (``rsd`` relative
-    standard deviation); sketches merge map-side, so the shuffle carries one
-    small sketch per column and partition. Columns whose estimate is below
-    ``exact_below`` are then counted exactly, which is cheap at such low
-    cardinality and makes small counts exact.
+    One pass keeps a theta sketch per column. A sketch holds up to
+    ``2**log_entries`` hashes, so smaller counts are exact, and the relative
+    error of larger ones is about ``2**(-log_entries / 2)``. Sketches merge
+    map-side; the shuffle carries one row of sketches per partition.
     """
-    cols = df.columns
-    kv = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols])
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value")
-    est = kv.groupBy("column_name").agg(
-        F.count("value").alias("non_null_count"),
-        F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+    columns = df.columns
+    # Sketches skip empty texts, so every value gets a prefix.
+    text = [F.concat(F.lit("="), F.col(f"`{name}`").cast("string")) for name in columns]
+    sketched = df.agg(
+        *[F.count(value).alias(f"n{i}") for i, value in enumerate(text)],
+        *[F.theta_sketch_agg(value, log_entries).alias(f"s{i}") for i, value in enumerate(text)],
     )
-    small = [r.column_name for r in est.where(F.col("approx_distinct") < exact_below).select("column_name").collect()]
-    if small:
-        exact = (
-            kv.where(F.col("column_name").isin(small) & F.col("value").isNotNull())
-            .groupBy("column_name")
-            .agg(F.count_distinct("value").alias("exact_distinct"))
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"n{i}").alias("non_null_count"),
+            F.coalesce(F.theta_sketch_estimate(f"s{i}"), F.lit(0)).cast("bigint").alias("approx_distinct"),
         )
-        est = est.join(exact, "column_name", "left").select(
-            "column_name",
-            "non_null_count",
-            F.coalesce("exact_distinct", "approx_distinct").alias("approx_distinct"),
-        )
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return est.orderBy(order).select("column_name", "non_null_count", F.col("approx_distinct").cast("bigint"))
+        for i, name in enumerate(columns)
+    ]
+    return sketched.select(F.inline(F.array(*rows)))
