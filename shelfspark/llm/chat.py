@@ -73,8 +73,13 @@ def turn_messages(conversations: DataFrame) -> DataFrame:
 
 
 def _links(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Ancestor links by doubling reach, and each message's depth and total score."""
+    """Ancestor links by doubling reach, and each message's depth and total score.
+
+    Messages that have reached their root take no part in later joins, so a few
+    deep trees don't make the others' messages go round again.
+    """
     known = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("known"))
+    columns = ["tree", "id", "up", "depth", "total"]
     reach = stored(
         messages.select("tree", "id", "parent", "score")
         .join(known, ["tree", "parent"], "left")
@@ -84,22 +89,24 @@ def _links(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         ),
         "replies",
     )
+    rooted, climbing = reach.where("up IS NULL"), reach.where("up IS NOT NULL")
     links, size = [], messages.count()
-    while reach.where("up IS NOT NULL").limit(1).count() and 2 ** len(links) <= size:
-        links.append(reach.where("up IS NOT NULL").select("tree", "id", "up"))
-        above = reach.select(
+    while climbing.limit(1).count() and 2 ** len(links) <= size:
+        links.append(climbing.select("tree", "id", "up"))
+        above = rooted.unionByName(climbing).select(
             "tree", F.col("id").alias("up"), F.col("up").alias("next"),
             F.col("depth").alias("more"), F.col("total").alias("added"),
         )
         reach = stored(
-            reach.join(above, ["tree", "up"], "left").select(
+            climbing.join(above, ["tree", "up"]).select(
                 "tree", "id", F.col("next").alias("up"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total"),
+                (F.col("depth") + F.col("more")).alias("depth"), (F.col("total") + F.col("added")).alias("total"),
             ),
             "replies",
         )
-    return links, reach.where("up IS NULL")
+        rooted = rooted.unionByName(reach.where("up IS NULL").select(*columns))
+        climbing = reach.where("up IS NOT NULL")
+    return links, rooted
 
 
 def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -128,6 +135,7 @@ def format_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ``formatted`` joins the texts of ``segments``; those with ``learned`` true,
     the assistant's texts, are what a model is trained to produce.
     """
+    messages = stored(messages, "messages")
     turns = branches(messages, per_tree).join(messages.select("tree", "id", "role", "text"), ["tree", "id"])
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     ordered = turns.groupBy("tree", "leaf", "rank").agg(
