@@ -186,6 +186,40 @@ def po_dimension_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(schema).option("sep", "|").csv(path)
 
 
+# The staged columns of a purchase-order line that its extract replaces by keys.
+PO_EXTRACT_ATTRIBUTES = (
+    "po_num", "order_date", "ship_date", "cancel_date", "must_arrive_date", "received_date", "new_item_flag",
+    "po_status", "vendor_num", "po_type", "dept_num", "carrier_name", "fresh_flag", "event_desc", "item_desc",
+    "retailer_sku", "cat_desc", "subcat_desc", "upc",
+)
+
+
+def po_dimension_extract_first_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every order line as key rows, written as pipe-delimited text that replaces the last extract.
+
+    A line's values are those of its latest file. Unknown values have the key
+    30000; lines and the values of each column are numbered above it. The text
+    holds the keys only, in one file per task.
+    """
+    staging = read_table(spark, sf_dir, "po_staging")
+    staging = staging.select("po_num", "po_line", "file_id", *PO_EXTRACT_ATTRIBUTES[1:])
+    lines = pick_per_key(staging, ["po_num", "po_line"], ["file_id"]).withColumn(
+        "line", F.to_json(F.struct("po_num", "po_line"))
+    )
+    numbered = dims.dense_keys(lines, "line", dims.UNKNOWN_KEY, "po_dim_key")
+    root = f"{warehouse_for(spark, sf_dir)}/po_line_extract"
+    numbered.write.mode("overwrite").parquet(f"{root}/lines")
+    numbered = spark.read.parquet(f"{root}/lines")
+    dims.attribute_dictionaries(numbered, PO_EXTRACT_ATTRIBUTES).write.mode("overwrite").parquet(f"{root}/dictionary")
+    keyed = dims.key_attributes(numbered, spark.read.parquet(f"{root}/dictionary"), PO_EXTRACT_ATTRIBUTES)
+    keys = ["po_dim_key", *[f"{name}_key" for name in PO_EXTRACT_ATTRIBUTES]]
+    rows = keyed.select("po_num", "po_line", *keys).na.fill(dims.UNKNOWN_KEY, subset=keys)
+    rows.write.mode("overwrite").parquet(f"{root}/keyed")
+    rows = spark.read.parquet(f"{root}/keyed")
+    export_delimited(rows.select(*keys), f"{root}/extract", single_file=False)
+    return rows
+
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("po_num", T.StringType()),

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspark.operators import oos
-from shelfspark.plans.config import HISTORY, RUN_DAY, OosRun
+from shelfspark.plans.config import HISTORY, RUN_DAY, WEEK, OosRun
 from shelfspark.session import code_fingerprint, file_fingerprint, warehouse_for
-from shelfspark.sinks.writers import read_back, write_partitioned
+from shelfspark.sinks.writers import read_back, recover_partitions, write_partitioned
+from shelfspark.sources.feeds import register_raw_table
 from shelfspark.sources.tables import read_table, table_path
 
 OOS_INPUTS = {
@@ -415,6 +416,40 @@ def oos_status_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return runner.read_history()
 
 
+def stock_fact_catalog_refresh(
+    spark: SparkSession, sf_dir: str, table: str = "stock_fact", first_new_day: int = WEEK[0]
+) -> DataFrame:
+    """Keep the stock fact as a catalog table and make each newly written day visible.
+
+    The table first holds the days before ``first_new_day``. Each later day is
+    written to its storage, made known to the catalog, and must then be seen
+    by a reader of the table's name. Returns what such a reader sees of every
+    day and retailer at the end.
+    """
+    fact = stock_fact_history(spark, sf_dir)
+    path = f"{warehouse_for(spark, sf_dir)}/stock_fact_table/{uuid.uuid4().hex}"
+    write_partitioned(fact.where(F.col("day_key") < first_new_day), path, ["day_key", "retailer_key"])
+    register_raw_table(spark, table, path)
+    new = fact.where(F.col("day_key") >= first_new_day).groupBy("day_key").count()
+    for day, rows in sorted(map(tuple, new.collect())):
+        write_partitioned(fact.where(F.col("day_key") == day), path, ["day_key", "retailer_key"])
+        recover_partitions(spark, table)
+        seen = spark.table(table).where(F.col("day_key") == day).count()
+        if seen != rows:
+            raise RuntimeError(f"readers of {table} see {seen} of {rows} rows of day {day}")
+    return (
+        spark.table(table)
+        .groupBy(F.col("day_key").cast("int").alias("day_key"), F.col("retailer_key").cast("long").alias("retailer_key"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if(F.col("status") == oos.IN_STOCK).alias("in_stock_rows"),
+            F.count_if(F.col("status") == oos.OUT_OF_STOCK).alias("oos_rows"),
+            F.count_if(F.col("status") == oos.NO_THRESHOLD).alias("unrated_rows"),
+        )
+        .withColumn("refreshed", F.col("day_key") >= first_new_day)
+    )
+
+
 def _single_day_calendar(spark: SparkSession):
     return oos.fixed_version_calendar(spark, RUN_DAY, RUN_DAY, OosRun().versions)
 

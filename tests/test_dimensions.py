@@ -152,3 +152,24 @@ def test_published_dimension_has_one_row_per_order_line(spark, small_dir, scratc
     again = {(r["po_num"], r["po_line"]): r for r in publish_keyed_dimension(spark, later, f"{scratch}/po").collect()}
     assert len(again) == staging.select("po_num", "po_line").distinct().count()
     assert all(again[line]["po_dim_key"] == key for line, key in lines.items())
+
+
+def test_every_order_line_is_extracted_as_keys(spark, odd_dir):
+    from shelfspark.plans.dimension_jobs import PO_EXTRACT_ATTRIBUTES, po_dimension_extract_first_rows
+
+    rows = po_dimension_extract_first_rows(spark, odd_dir).toPandas()
+    staging = spark.read.parquet(f"{odd_dir}/po_staging.parquet").toPandas()
+    staging["po_line"] = staging["po_line"].astype("Int64").astype(str)
+    rows["po_line"] = rows["po_line"].astype("Int64").astype(str)
+    last = staging.groupby(["po_num", "po_line"], dropna=False)["file_id"].transform("max")
+    latest = staging[(staging["file_id"] == last) | last.isna()].fillna({"po_num": "<none>"})
+    rows["line_num"] = rows["po_num"].fillna("<none>")
+    assert sorted(rows["po_dim_key"]) == list(range(30001, 30001 + len(rows)))
+    assert len(rows) == len(latest[["po_num", "po_line"]].drop_duplicates())
+    single = latest.drop_duplicates().drop_duplicates(["po_num", "po_line"], keep=False)
+    joined = rows.merge(single, left_on=["line_num", "po_line"], right_on=["po_num", "po_line"], suffixes=("", "_staged"))
+    for name in PO_EXTRACT_ATTRIBUTES[1:]:
+        pairs = joined[[name, f"{name}_key"]].drop_duplicates()
+        known = pairs[pairs[name].notna()]
+        assert (pairs[pairs[name].isna()][f"{name}_key"] == 30000).all() and (known[f"{name}_key"] > 30000).all()
+        assert known[name].is_unique and known[f"{name}_key"].is_unique
