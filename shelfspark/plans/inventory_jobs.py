@@ -18,7 +18,7 @@ def inventory_first_arrival_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     only the keys that it lacks, so running it again adds nothing.
     """
     result = inventory.first_arrival(read_table(spark, sf_dir, "inventory_fact"))
-    path = f"{warehouse_for(spark, sf_dir)}/inventory_first_arrival"
+    path = f"{warehouse_for(spark, sf_dir)}/inventory_first_arrivals"
     append_missing(result, path, inventory.INVENTORY_KEYS)
     return read_back(spark, path, result.schema)
 

@@ -20,7 +20,7 @@ from shelfspark.session import path_exists
 
 
 NULL_MARK = r"\N"
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS[XXX]"
 
 
 def write_partitioned(
@@ -105,6 +105,7 @@ def export_delimited(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT.removesuffix("[XXX]"))
         .csv(path)
     )
 
