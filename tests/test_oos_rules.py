@@ -131,3 +131,37 @@ def test_weight_units_match_rate_formula(spark):
     for r in stats.collect():
         direct = r.rated_count * (r.adjusted_rate - r.in_stock_rate)
         assert abs(direct - r.adjust_weight) < 1e-9
+
+
+def test_most_marginal_stores_are_relabelled_first(spark):
+    import hashlib
+
+    def tie(item: int, venue: int) -> str:
+        return hashlib.md5(f"7|{DAY}|1|{item}|{venue}".encode()).hexdigest()
+
+    by_tie = {item: sorted(range(1, 7), key=lambda venue: tie(item, venue)) for item in (1, 2, 3)}
+    # Item 1: the smallest margin wins over a smaller gap and an earlier tie-break.
+    one = [(by_tie[1][0], 5, 2.0), (by_tie[1][1], 9, 8.0)]
+    # Item 2: of equal margins, the smaller gap wins over an earlier tie-break.
+    two = [(by_tie[2][0], 9, 7.0), (by_tie[2][1], 5, 3.0)]
+    # Item 3: of equal margins and gaps, the seeded tie-break decides, whatever the row order.
+    three = [(venue, 5, 3.0) for venue in reversed(by_tie[3])]
+    rows = [
+        (DAY, 1, venue, item, gap, threshold, 2)
+        for item, stores in ((1, one), (2, two), (3, three))
+        for venue, gap, threshold in stores
+    ]
+    fact = spark.createDataFrame(
+        rows, "day_key int, retailer_key long, venue_key long, item_key long, sales_gap int, gap_threshold double, status int"
+    ).coalesce(1)
+    quotas = spark.createDataFrame(
+        [(DAY, 1, 1, 4, 1), (DAY, 1, 2, 4, 1), (DAY, 1, 3, 4, 2)],
+        "day_key int, retailer_key long, item_key long, cluster_id int, quota long",
+    )
+    clusters = spark.createDataFrame([(venue, 4) for venue in range(1, 7)], "venue_key long, cluster_id int")
+    for slices in (1, 32):
+        chosen = oos.select_status_adjustments(fact, quotas, clusters, seed=7, slices=slices).collect()
+        assert {(r["item_key"], r["venue_key"]) for r in chosen} == {
+            (1, by_tie[1][1]), (2, by_tie[2][1]), (3, by_tie[3][0]), (3, by_tie[3][1])
+        }
+        assert all(r["status"] == oos.IN_STOCK for r in chosen)
