@@ -4,8 +4,8 @@ Base rules reject texts that are short or repeat themselves. The cross-document
 rule finds boilerplate: lines are normalised and hashed, and a line that more
 than a limit of a host's documents hold is removed from them. A document of
 which too little is left is rejected. Copies of one document hold the same lines
-without these being boilerplate, so a line counts only if most documents with it
-differ in their other lines; the copies themselves are left to deduplication.
+without these being boilerplate, so all copies and near copies of a document count
+as one; the copies themselves are left to deduplication.
 
 Everything is built from Spark expressions.
 
@@ -20,10 +20,13 @@ Defined results for odd input:
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.simhash import words
+from shelfspark.llm.components import component_roots
+from shelfspark.llm.simhash import lower_ascii, shingles, vote, words
 from shelfspark.llm.storage import stored
 
 MIN_WORDS = 50
@@ -31,8 +34,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW_WORDS = 3
 SYMBOLS = r"[#*$%&|<>]"
-# A line in more of a host's documents than this may be boilerplate.
+# A line in more of a host's documents than this is boilerplate.
 MAX_LINE_DOCUMENTS = 20
+# Bytes in which the fingerprints of near copies may differ.
+COPY_BYTES = 2
 # Documents keep at least this share of their characters, or are rejected.
 MIN_SHARE_LEFT = 0.2
 
@@ -120,55 +125,64 @@ def _host() -> Column:
 
 
 def _document_lines(docs: DataFrame) -> DataFrame:
-    """One row per non-blank line: its document, host, place, hash, length and company.
-
-    ``others`` is the smallest hash among the document's other lines; documents
-    that are not copies of each other hardly ever share it.
-    """
-    lines = docs.select(
-        *_key(),
-        _host(),
-        F.transform(_lines(F.col("text")), _normalised).alias("lines"),
-    )
-    hashed = lines.select(
-        *KEY, "_host",
-        F.transform(
-            "lines", lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars"))
-        ).alias("lines"),
-    )
-    lowest = hashed.withColumn(
-        "_low",
-        F.slice(F.array_sort(F.array_distinct(F.transform(F.filter("lines", lambda x: x["chars"] > 0), lambda x: x["line"]))), 1, 2),
-    )
-    line = lowest.select(*KEY, "_host", "_low", F.posexplode("lines").alias("at", "l")).where("l.chars > 0")
-    return line.select(
-        *KEY, "_host", "at", "l.line", "l.chars",
-        F.coalesce(
-            F.when(F.get("_low", F.lit(0)) == F.col("l.line"), F.get("_low", F.lit(1))).otherwise(F.get("_low", F.lit(0))),
-            F.lit(0).cast("long"),
-        ).alias("others"),
+    """One row per non-blank line: its document, host, place, hash and length."""
+    lines = docs.select(*_key(), _host(), F.posexplode(F.transform(_lines(F.col("text")), _normalised)).alias("at", "l"))
+    return lines.where("l != ''").select(
+        *KEY, "_host", "at", F.xxhash64("l").alias("line"), F.length("l").alias("chars")
     )
 
 
-def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """``_host`` and ``line`` (hash) of lines above the limit, with their document counts."""
-    held = _document_lines(docs).groupBy("_host", "line", "others").agg(F.count("*").alias("n"))
-    return (
-        held.groupBy("_host", "line")
-        .agg(F.sum("n").alias("documents"), F.count("*").alias("companies"))
-        .where((F.col("documents") > max_documents) & (2 * F.col("companies") > F.col("documents")))
-    )
+def _copies(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``_text_hash`` and ``copy_of`` for each of ``texts``: equal for copies and near copies.
+
+    Texts are near copies if their SimHash fingerprints differ in at most
+    COPY_BYTES of eight bytes, or if such texts connect them.
+    """
+    used = docs.select(*_key(), "text")
+    voted = vote(shingles(used, KEY, words(lower_ascii(F.col("text"))), WINDOW_WORDS), KEY)
+    # Joined after the vote, so that no text is shuffled.
+    prints = stored(voted.join(texts, "_text_hash", "left_semi").select("_text_hash", "fingerprint").distinct(), "copies")
+    masks = [
+        sum(0xFF << 8 * byte for byte in range(8) if byte not in changed) for changed in combinations(range(8), COPY_BYTES)
+    ]
+    signed = [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
+    parts = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)]
+    keyed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*parts)).alias("part"))
+    shared = keyed.groupBy("part").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b")
+    links = keyed.join(shared.select("part", "a"), "part").select("a", F.col("fingerprint").alias("b"))
+    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    return prints.join(roots, "fingerprint", "left").select(
+        "_text_hash", F.coalesce("root", "fingerprint").alias("copy_of")
+    )
+
+
+def _boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
+    """The places of boilerplate: rows of ``_document_lines`` whose line is above the limit."""
+    line = ["_host", "line"]
+    lines = _document_lines(docs)
+    # Only lines that stand often enough can be held by enough documents.
+    often = lines.groupBy(*line).agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select(*line)
+    places = stored(lines.join(often, line), "lines")
+    held = places.select(*line, "_text_hash").distinct()
+    many = held.groupBy(*line).agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select(*line)
+    held = stored(held.join(many, line), "held-lines")
+    frequent = (
+        held.join(_copies(docs, held.select("_text_hash").distinct()), "_text_hash")
+        .select(*line, "copy_of")
+        .distinct()
+        .groupBy(*line)
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > max_documents)
+    )
+    return places.join(frequent.select(*line), line)
 
 
 def _removed(docs: DataFrame, max_documents: int) -> DataFrame:
     """For each document with boilerplate: its lines to remove and their characters."""
-    frequent = boilerplate_lines(docs, max_documents).select("_host", "line")
     return (
-        _document_lines(docs)
-        .select(*KEY, "_host", "at", "line", "chars")
-        .join(frequent, ["_host", "line"])
+        _boilerplate(docs, max_documents)
         .groupBy(*KEY, "_host", "at")
-        .agg(F.max("line").alias("line"), F.max("chars").alias("chars"))
+        .agg(F.max("chars").alias("chars"))
         .groupBy(*KEY, "_host")
         .agg(F.sum("chars").alias("removed_chars"), F.sort_array(F.collect_set("at")).alias("removed_lines"))
     )

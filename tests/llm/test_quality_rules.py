@@ -60,6 +60,27 @@ def test_a_document_left_with_little_is_rejected(spark):
     assert verdicts == {**{i: (False, True) for i in range(6)}, 9: (False, False)}
 
 
+def test_lines_that_stand_together_are_boilerplate(spark):
+    shared = [prose(300 + i, 12) for i in range(10)]
+    pages = [(i, "\n".join([*shared, *[prose(1000 + 5 * i + k, 12) for k in range(5)]]), None, "a") for i in range(40)]
+    thin = [(100 + i, "\n".join([*shared[:5], prose(2000 + i, 12)]), None, "a") for i in range(40)]
+    report = {r["doc_id"]: r for r in quality_report(documents(spark, [*pages, *thin])).collect()}
+    assert all(report[i]["removed_chars"] == sum(map(len, shared)) for i in range(40))
+    assert all(report[100 + i]["removed_chars"] == sum(map(len, shared[:5])) for i in range(40))
+    assert not any(report[100 + i]["kept"] for i in range(40))
+
+
+def test_near_copies_count_as_one_document(spark):
+    lines = [prose(400 + i, 40) for i in range(8)]
+    copies = []
+    for i in range(60):
+        changed = lines[i % 8].split()
+        changed[i // 2] = f"changed{i}"
+        copies.append((i, "\n".join([*lines[: i % 8], " ".join(changed), *lines[i % 8 + 1 :]]), None, "a"))
+    report = quality_report(documents(spark, copies)).collect()
+    assert {(r["kept"], r["removed_chars"]) for r in report} == {(True, 0)}
+
+
 def test_empty_table(spark):
     assert quality_report(documents(spark, [])).count() == 0
     assert apply_quality_rules(documents(spark, [])).count() == 0
