@@ -81,6 +81,14 @@ def test_near_copies_count_as_one_document(spark):
     assert {(r["kept"], r["removed_chars"]) for r in report} == {(True, 0)}
 
 
+def test_a_line_counts_once_in_each_document(spark):
+    edge = prose(500, 5)
+    pages = [(i, f"{edge}\n{prose(600 + i, 60)}\n{edge}", None, "many") for i in range(21)]
+    few = [(100 + i, f"{edge}\n{prose(700 + i, 60)}\n{edge}", None, "few") for i in range(20)]
+    report = {r["doc_id"]: r["removed_chars"] for r in quality_report(documents(spark, [*pages, *few])).collect()}
+    assert report == {**{i: 2 * len(edge) for i in range(21)}, **{100 + i: 0 for i in range(20)}}
+
+
 def test_empty_table(spark):
     assert quality_report(documents(spark, [])).count() == 0
     assert apply_quality_rules(documents(spark, [])).count() == 0
