@@ -30,7 +30,7 @@ from shelfspark.llm.workers import ship_package
 # Text up to and with its end marks and white space.
 SENTENCE = r"[^.!?\n]+[.!? \t\n\x0B\f\r]*|[.!? \t\n\x0B\f\r]+"
 MARGIN = " \t\n\x0b\f\r"
-MIN_RUN_WORDS = 25
+MIN_RUN_WORDS = 11
 
 LAST_RANK = 2**63 - 1
 KEY = ["_rank", "_text_hash"]

@@ -38,5 +38,14 @@ def test_the_earliest_passage_stays(spark):
         assert row["text"] == (None if row["text"] is None else left + originals[row["doc_id"]][end:])
 
 
+def test_a_passage_set_into_sentences_does_not_stay_whole(spark):
+    inner = prose(71, 21).capitalize() + ". "
+    passage = f"{prose(70, 15)}. {inner}{prose(72, 15).capitalize()}"
+    texts = {i: f"{prose(80 + i, 20)} {passage} {prose(90 + i, 20)}." for i in (1, 2)}
+    found = {r["doc_id"]: r["text"] for r in remove_repeats(documents(spark, list(texts.items()))).collect()}
+    assert len(passage.split()) == 51
+    assert found == {1: texts[1], 2: texts[2].replace(inner, "")}
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
