@@ -166,10 +166,9 @@ def publish_keyed_dimension(spark: SparkSession, batch: DataFrame, root: str) ->
 
 
 def po_dimension_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage the week's purchase-order files as one batch, key it and publish the order dimension."""
+    """Stage all purchase-order files as one batch, key it and publish the order dimension."""
     staging = read_table(spark, sf_dir, "po_staging")
-    batch = staging.where(F.col("file_id").between(*KEYING_FILES))
-    return publish_keyed_dimension(spark, batch, f"{warehouse_for(spark, sf_dir)}/po_dimension")
+    return publish_keyed_dimension(spark, staging, f"{warehouse_for(spark, sf_dir)}/po_dimension")
 
 
 def po_dimension_extract(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -154,6 +154,15 @@ def test_published_dimension_has_one_row_per_order_line(spark, small_dir, scratc
     assert all(again[line]["po_dim_key"] == key for line, key in lines.items())
 
 
+def test_all_staged_order_lines_are_published(spark, small_dir, odd_dir):
+    from shelfspark.plans.dimension_jobs import po_dimension_publish
+
+    for folder in (small_dir, odd_dir):
+        lines = spark.read.parquet(f"{folder}/po_staging.parquet").select("po_num", "po_line").distinct().count()
+        rows = po_dimension_publish(spark, folder).collect()
+        assert len(rows) == lines == len({row["po_dim_key"] for row in rows})
+
+
 def test_every_order_line_is_extracted_as_keys(spark, odd_dir):
     from shelfspark.plans.dimension_jobs import PO_EXTRACT_ATTRIBUTES, po_dimension_extract_first_rows
 
