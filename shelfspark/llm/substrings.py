@@ -11,7 +11,7 @@ Defined results for odd input:
 
 - a null text stays null, an empty one empty; a text may become empty;
 - documents without an id rank after all others; texts that share an id (or
-  have none) are not compared with each other;
+  have none) rank by a hash of the text;
 - rows that repeat id and text are changed alike and all returned;
 - an empty table gives an empty result; other columns are passed through.
 """
@@ -53,15 +53,16 @@ def _sentences(docs: DataFrame) -> DataFrame:
 def repeated_sentences(docs: DataFrame) -> DataFrame:
     """For each document, the places of its sentences that an earlier document has."""
     sentences = _sentences(docs)
+    document = F.struct(*KEY)
     shared = (
         sentences.groupBy("h1", "h2")
-        .agg(F.min("_rank").alias("first"), F.max("_rank").alias("last"))
+        .agg(F.min(document).alias("first"), F.max(document).alias("last"))
         .where(F.col("first") < F.col("last"))
         .select("h1", "h2", "first")
     )
     return (
         sentences.join(shared, ["h1", "h2"])
-        .where(F.col("_rank") > F.col("first"))
+        .where(document > F.col("first"))
         .groupBy(*KEY)
         .agg(F.collect_set("at").alias("_repeated"))
     )

@@ -47,5 +47,13 @@ def test_a_passage_set_into_sentences_does_not_stay_whole(spark):
     assert found == {1: texts[1], 2: texts[2].replace(inner, "")}
 
 
+def test_texts_without_an_id_or_with_the_same_one_are_compared(spark):
+    for doc_id in (None, 7):
+        rows = [(doc_id, own(i) + PASSAGE) for i in range(3)]
+        texts = [row["text"] for row in remove_repeats(documents(spark, rows)).collect()]
+        assert sum(PASSAGE in text for text in texts) == 1
+        assert all(any(text.startswith(own(i)) for text in texts) for i in range(3))
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
