@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.bpe import decode, encode
+from shelfspark.llm.decontamination import benchmark_overlap
 from shelfspark.llm.language import identify_languages, train
 from shelfspark.llm.near_duplicates import near_duplicate_components
 from shelfspark.llm.packing import pack_documents
@@ -85,3 +86,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the passages that an earlier document has."""
     return remove_repeats(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and of which items."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    overlap = benchmark_overlap(docs, read_table(spark, folder, "benchmark", ["item_id", "text"]))
+    return overlap.drop("passages").withColumn("contaminated", F.col("n_hit") > 0)
