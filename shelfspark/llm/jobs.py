@@ -13,6 +13,7 @@ from shelfspark.llm.packing import pack_documents
 from shelfspark.llm.quality_rules import quality_report
 from shelfspark.llm.storage import new_folder
 from shelfspark.llm.substrings import remove_repeats
+from shelfspark.llm.token_alignment import align_documents
 from shelfspark.llm.token_counts import count_tokens
 from shelfspark.llm.warc import RECORDS, read_archives, write_archives
 from shelfspark.sources.tables import read_table
@@ -93,3 +94,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     overlap = benchmark_overlap(docs, read_table(spark, folder, "benchmark", ["item_id", "text"]))
     return overlap.drop("passages").withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of every document in two vocabularies correspond."""
+    return align_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))
