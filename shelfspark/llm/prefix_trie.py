@@ -118,7 +118,7 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
         F.col("conv_id").alias("parent_conv_id"),
     )
     # The root may have any number of children, which need no join to find it.
-    known = F.when(F.col("depth") == 1, F.lit(root and root["conv_id"]).cast("long"))
+    known = F.lit(root and root["conv_id"]).cast("long")
     return nodes.where("depth < 2").withColumn("parent_conv_id", known).unionByName(
         nodes.where("depth > 1").join(parents, ["depth", "p1", "p2"])
     )
