@@ -263,9 +263,11 @@ def item_parameters(
 
     Each source yields at most one row per key; a union and one grouped
     ``max`` merges them in a single shuffle, without chained outer joins.
-    Subcategory spikes reach every catalog item of the subcategory.
+    Subcategory spikes reach every catalog item of the subcategory. Items
+    without a threshold row have no parameters at all, even if they sell
+    faster or spiked; a row whose threshold is null keeps them.
     """
-    gaps = gap_threshold_rows(gap_thresholds, item_catalog, calendar, retailers)
+    gaps = gap_threshold_rows(gap_thresholds, item_catalog, calendar, retailers).withColumn("rated", F.lit(True))
     vel = velocity_rows(velocity, calendar, retailers)
     items = spike_rows(spike_events, "item", calendar, retailers).select(
         "day_key",
@@ -293,7 +295,8 @@ def item_parameters(
         .unionByName(items, allowMissingColumns=True)
         .unionByName(subcats, allowMissingColumns=True)
     )
-    return merged.groupBy(*ITEM_KEYS).agg(
+    by_item = merged.groupBy(*ITEM_KEYS).agg(
+        F.max("rated").alias("rated"),
         F.max("raw_gap_threshold").alias("raw_gap_threshold"),
         F.max("velocity_ratio").alias("velocity_ratio"),
         F.max("item_spike_day_key").alias("item_spike_day_key"),
@@ -301,6 +304,7 @@ def item_parameters(
         F.max("subcat_spike_day_key").alias("subcat_spike_day_key"),
         F.max("subcat_reset_day_key").alias("subcat_reset_day_key"),
     )
+    return by_item.where("rated").drop("rated")
 
 
 def velocity_adjusted_threshold(
@@ -619,7 +623,8 @@ def select_status_adjustments(
     that no task ranks a whole cluster: first within ``slices`` hash slices
     of each cluster's stores, keeping each slice's own top ``quota``, then
     over those survivors, at most ``slices x quota`` rows per cluster. The
-    result equals one ranking over the whole cluster.
+    result equals one ranking over the whole cluster. A store/item with several
+    rows on a day is ranked once, by the most marginal of them.
     """
     group = ["day_key", "retailer_key", "item_key", "cluster_id"]
     oos = (
@@ -627,7 +632,9 @@ def select_status_adjustments(
         .select("day_key", "retailer_key", "venue_key", "item_key", "sales_gap", "gap_threshold")
         .join(clusters, "venue_key")
         .join(quotas.select(*group, "quota"), group)
-        .withColumn("margin", F.col("sales_gap") - F.col("gap_threshold"))
+        .groupBy(*FACT_KEYS, "cluster_id", "quota")
+        .agg(F.min(F.struct((F.col("sales_gap") - F.col("gap_threshold")).alias("margin"), "sales_gap")).alias("most"))
+        .select(*FACT_KEYS, "cluster_id", "quota", "most.*")
         .withColumn("tie", hex_tiebreak(seed, "day_key", "retailer_key", "item_key", "venue_key"))
         .withColumn("slice", F.pmod(F.xxhash64("venue_key"), F.lit(slices)))
     )
@@ -645,8 +652,8 @@ def select_status_adjustments(
 
 
 def apply_status_adjustments(fact: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Overlay relabelled statuses onto the fact, keeping every fact row."""
-    patch = adjustments.select(*FACT_KEYS, F.col("status").alias("adjusted_status"))
+    """Overlay relabelled statuses onto the fact; every fact row stays, and none is repeated."""
+    patch = adjustments.select(*FACT_KEYS, F.col("status").alias("adjusted_status")).dropDuplicates(FACT_KEYS)
     joined = fact.join(patch, FACT_KEYS, "left")
     return joined.select(
         *[
@@ -682,9 +689,3 @@ def classify_days(
         last,
         rule,
     )
-
-
-def rated_rate(oos: Column, rated: Column) -> Column:
-    """``oos / rated``, null when nothing is rated."""
-    return F.when(rated > 0, oos / rated)
-

@@ -8,15 +8,16 @@ highest batch id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import date_to_day_key, saturday_on_or_before
 from shelfspark.functions.keys import md5_unit_below
 from shelfspark.operators.facts import pick_per_key
-from shelfspark.operators.oos import IN_STOCK, OUT_OF_STOCK
+from shelfspark.operators.oos import IN_STOCK, NO_THRESHOLD, OUT_OF_STOCK, GapRule, spike_threshold
 
 OSA_KEYS = ["region", "calendar_dt", "store_nbr", "item_nbr"]
 
@@ -122,3 +123,72 @@ def freshness_report(
         F.datediff(F.lit(anchor), F.col("latest_calendar_dt")).cast("int").alias("days_behind"),
         "window_slices",
     )
+
+
+def factor_calibration(
+    osa: DataFrame, fact: DataFrame, venues: DataFrame, item_catalog: DataFrame, rule: GapRule, factors: Sequence[float]
+) -> DataFrame:
+    """How well the gap rule finds empty shelves at each of the ascending threshold ``factors``.
+
+    An audited store/item is out of stock up to some factor and in stock above
+    it. How many factors that is, is found once for each; the counts of every
+    factor then come from one sum over the audits, and ``fact``, labelled with any
+    factor, is read once.
+    """
+    audits = osa.where(F.col("audit_oos").isNotNull()).distinct()
+    places = (
+        audits.select(date_to_day_key(F.to_date("calendar_dt")).alias("day_key"), "store_nbr", "item_nbr", "audit_oos")
+        .join(venues.select("venue_key", "store_nbr"), "store_nbr")
+        .join(item_catalog.select("item_key", "item_nbr"), "item_nbr")
+    )
+    gap, day = F.col("sales_gap"), F.col("day_key")
+    spiked = F.lit(False)
+    for scope in ("item", "subcat"):
+        held = spike_threshold(day, F.col(f"{scope}_spike_day_key"), F.col(f"{scope}_reset_day_key"), rule)
+        spiked = spiked | F.coalesce(gap >= held, F.lit(False))
+    above = sum([(gap >= F.col("gap_threshold") * F.lit(float(factor))).cast("int") for factor in factors], F.lit(0))
+    out_at = F.when(gap < rule.min_gap, 0).when(spiked, len(factors)).otherwise(above)
+    rated = fact.where(F.col("status") != NO_THRESHOLD).select(day, "venue_key", "item_key", out_at.alias("out_at"))
+    pairs = rated.join(places, ["day_key", "venue_key", "item_key"])
+    out, empty = [F.col("out_at") > i for i in range(len(factors))], F.col("audit_oos")
+    counted = pairs.agg(
+        F.count("*").alias("pairs"),
+        F.count_if(empty).alias("empty"),
+        *[F.count_if(o & empty).alias(f"hits_{i}") for i, o in enumerate(out)],
+        *[F.count_if(o & ~empty).alias(f"alarms_{i}") for i, o in enumerate(out)],
+    )
+    by_factor = [
+        F.struct(
+            F.lit(float(factor)).alias("threshold_factor"), F.col("pairs"), F.col(f"hits_{i}").alias("hits"),
+            F.col(f"alarms_{i}").alias("false_alarms"), (F.col("empty") - F.col(f"hits_{i}")).alias("misses"),
+        )
+        for i, factor in enumerate(factors)
+    ]
+    return counted.select(F.inline(F.array(*by_factor))).withColumns(
+        {
+            name: F.when(F.col("hits") + F.col(other) > 0, F.col("hits") / (F.col("hits") + F.col(other)))
+            for name, other in (("precision", "false_alarms"), ("recall", "misses"))
+        }
+    )
+
+
+def lost_sales_call_list(osa: DataFrame, as_of_batch: int, first: date, last: date, limit: int) -> DataFrame:
+    """The ``limit`` store/items with the greatest lost sales of the days, in order.
+
+    Tasks keep their own first rows, so the whole list is never sorted. Ties are
+    ordered by region, store and item; so the list doesn't depend on partitioning.
+    """
+    money = F.col("lost_sales_amt")
+    finite = ~F.isnan(money) & (F.abs(money) < float("inf"))
+    cents = F.when(finite, F.round(money, 2).cast("decimal(18,2)")).otherwise(F.lit(0).cast("decimal(18,2)"))
+    used = visible(osa, as_of_batch).where(F.col("calendar_dt").between(first.isoformat(), last.isoformat()))
+    current = pick_per_key(
+        used.select(*OSA_KEYS, "batch_id", "generated_at", cents.alias("amount")), OSA_KEYS, ["batch_id", "generated_at", "amount"]
+    )
+    place = ["region", "store_nbr", "item_nbr"]
+    sums = current.groupBy(*place).agg(
+        F.sum("amount").cast("decimal(18,2)").alias("lost_sales"), F.count_if(F.col("amount") > 0).alias("loss_days")
+    )
+    order = [F.desc("lost_sales"), *place]
+    top = sums.where(F.col("lost_sales") > 0).orderBy(*order).limit(limit)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), *place, "lost_sales", "loss_days")

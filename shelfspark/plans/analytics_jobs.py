@@ -13,7 +13,7 @@ from shelfspark.functions.dates import calendar_date
 from shelfspark.operators import analytics, inventory
 from shelfspark.operators import osa as osa_ops
 from shelfspark.operators.oos import venue_clusters
-from shelfspark.plans.config import RUN_DAY, WEEK, OsaRun
+from shelfspark.plans.config import GAP_RULE, RUN_DAY, WEEK, OsaRun
 from shelfspark.plans.oos_jobs import _run_daily, oos_status_daily_load, stock_fact_history
 from shelfspark.sources.tables import read_table
 
@@ -112,3 +112,24 @@ def oos_rate_by_cluster_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 def oos_status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day-over-day status changes of store/items per retailer over the history span."""
     return analytics.status_transitions(stock_fact_history(spark, sf_dir))
+
+
+def threshold_factor_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gap rule's precision and recall on audited shelves, at threshold factors from 0.25 to 1.5."""
+    return osa_ops.factor_calibration(
+        read_table(spark, sf_dir, "osa_extract"),
+        stock_fact_history(spark, sf_dir),
+        read_table(spark, sf_dir, "venues", ["venue_key", "store_nbr"]),
+        read_table(spark, sf_dir, "item_catalog", ["item_key", "item_nbr"]),
+        GAP_RULE,
+        [i / 8 for i in range(2, 13)],
+    )
+
+
+def lost_sales_call_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 1,000 store/items with the greatest lost sales of the week, in the order to visit them."""
+    first, last = (calendar_date(day) for day in WEEK)
+    return osa_ops.lost_sales_call_list(
+        read_table(spark, sf_dir, "osa_extract", [*osa_ops.OSA_KEYS, "batch_id", "generated_at", "lost_sales_amt"]),
+        OsaRun().visible_batch, first, last, 1000,
+    )

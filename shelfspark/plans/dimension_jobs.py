@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from shelfspark.operators import dimensions as dims
 from shelfspark.operators.facts import pick_per_key
-from shelfspark.session import path_exists, warehouse_for
-from shelfspark.sinks.writers import export_delimited, read_back
+from shelfspark.session import path_exists, table_name, warehouse_for
+from shelfspark.sinks.writers import export_delimited, insert_append, publish_table, read_back
 from shelfspark.sources.tables import read_table
 
 # Purchase-order attributes kept as value dictionaries.
@@ -262,3 +262,64 @@ def po_lead_time_by_vendor(spark: SparkSession, sf_dir: str) -> DataFrame:
     cols = ["po_num", "po_line", "file_id", "vendor_num", "order_date", "received_date"]
     staging = read_table(spark, sf_dir, "po_staging", cols)
     return dims.lead_time_by_vendor(dims.po_lead_times(staging))
+
+
+def _keyed_members(source: DataFrame, column: str, table: str, root: str) -> DataFrame:
+    """Catalog dimension ``table`` after the new values of ``column`` were appended to it."""
+    spark = source.sparkSession
+    if not spark.catalog.tableExists(table):
+        publish_table(spark.createDataFrame([], "natural_key string, member_key long"), table, root)
+    new = dims.assign_surrogate_keys(source, spark.table(table), column)
+    # Kept first: the new keys depend on the table that they are appended to.
+    insert_append(new.select(F.col(column).alias("natural_key"), "member_key").checkpoint(), table)
+    return spark.table(table)
+
+
+def load_order_fact(
+    staging: DataFrame, item_catalog: DataFrame, venues: DataFrame, tables: dict[str, str], root: str
+) -> DataFrame:
+    """Load order lines into the catalog table ``tables["fact"]``, keyed to their dimensions.
+
+    New vendors and carriers enter ``tables["vendor"]`` and ``tables["carrier"]``
+    first; known ones keep their keys. A line's latest file counts. Loaded lines
+    replace those of the same number and all others stay, so a rerun adds nothing.
+    Unknown members have key 30000.
+    """
+    spark = staging.sparkSession
+    line = ["po_num", "po_line"]
+    latest = pick_per_key(
+        staging.select(*line, "file_id", "order_qty", "item_nbr", "club_nbr", "vendor_num", "carrier_name"),
+        line, ["file_id", "order_qty", "item_nbr", "club_nbr"],
+    )
+    masters = [
+        ("item_nbr", item_catalog.groupBy("item_nbr").agg(F.min("item_key").alias("item_key"))),
+        ("club_nbr", venues.groupBy(F.col("store_nbr").alias("club_nbr")).agg(F.min("venue_key").alias("venue_key"))),
+    ]
+    for column, name in (("vendor_num", "vendor"), ("carrier_name", "carrier")):
+        members = _keyed_members(staging, column, tables[name], root)
+        masters.append((column, members.select(F.col("natural_key").alias(column), F.col("member_key").alias(f"{name}_key"))))
+    keys = []
+    for column, master in masters:
+        latest = latest.join(master, column, "left")
+        keys.append(master.columns[1])
+    fact = latest.select(
+        *line, "file_id", "order_qty",
+        *[F.coalesce(key, F.lit(dims.UNKNOWN_KEY)).cast("long").alias(key) for key in keys],
+    )
+    if spark.catalog.tableExists(tables["fact"]):
+        stored = spark.table(tables["fact"])
+        same = [stored[name].eqNullSafe(fact[name]) for name in line]
+        fact = fact.unionByName(stored.join(fact.select(*line), same, "left_anti"))
+    publish_table(fact, tables["fact"], root)
+    return spark.table(tables["fact"])
+
+
+def order_fact_catalog_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All purchase-order lines as a fact, keyed to item, store, vendor and carrier."""
+    return load_order_fact(
+        read_table(spark, sf_dir, "po_staging"),
+        read_table(spark, sf_dir, "item_catalog", ["item_key", "item_nbr"]),
+        read_table(spark, sf_dir, "venues", ["venue_key", "store_nbr"]),
+        {name: table_name(sf_dir, f"order_{name}") for name in ("fact", "vendor", "carrier")},
+        f"{warehouse_for(spark, sf_dir)}/tables",
+    )

@@ -215,6 +215,11 @@ def daily_increment_load(
     out = f"{root}/daily_export/{due.strftime('%Y%m%d')}"
     export_delimited(rows, out, header=True, single_file=False, null_value=NULL_MARK)
     append_log(incremental.load_log_rows(current, "daily", run.today), f"{root}/daily_load_log")
+    return _exported(spark, out)
+
+
+def _exported(spark: SparkSession, *paths: str) -> DataFrame:
+    """Rows of delimited exports with a header, with their types."""
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("tx_date", "load_date")])
     return (
         spark.read.schema(schema)
@@ -224,10 +229,60 @@ def daily_increment_load(
         .option("escape", '"')
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("nullValue", NULL_MARK)
-        .csv(out)
+        .csv(list(paths))
     )
 
 
+def history_slices(spark: SparkSession, load_log: DataFrame, run: OsaRun) -> DataFrame:
+    """The weekly feed's region/date slices from its next due date on, forwards, numbered from 1."""
+    due = incremental.next_load_date(load_log, [incremental.WEEKLY], run.today, run.lag_days)
+    first = due.select("next_load_date").first()["next_load_date"]
+    rows = [
+        (number, region, first + timedelta(days=days))
+        for number, (days, region) in enumerate(((d, r) for d in range(run.reload_days) for r in run.regions), 1)
+    ]
+    return spark.createDataFrame(rows, "slice_no int, region string, load_date date")
+
+
+def weekly_history_load(
+    spark: SparkSession, osa: DataFrame, load_log: DataFrame, root: str, run: OsaRun, days_at_once: int = 7
+) -> tuple[DataFrame, DataFrame]:
+    """Load the weekly feed's history forwards; returns the loaded rows and the slices without rows.
+
+    Slices are exported in order, each to a folder of its own as delimited text
+    with a header, a few days in each step. A step's source files are logged when
+    its export is complete, in ``<root>/weekly_load_log``. Called again with the same
+    ``root`` after a stop, the load goes on with the first step that isn't logged.
+    Slices without rows load nothing, and the load goes on past them.
+    """
+    slices = history_slices(spark, load_log, run).checkpoint()
+    numbers = F.broadcast(slices.select("slice_no", "region", F.col("load_date").alias("calendar_dt")))
+    logged = f"{root}/weekly_load_log"
+    per_step = days_at_once * len(run.regions)
+    steps = [(first, first + per_step - 1) for first in range(1, run.reload_days * len(run.regions) + 1, per_step)]
+    dates = {row["slice_no"]: row["load_date"] for row in slices.collect()}
+    for first, last in steps:
+        log_path = f"{logged}/step={first}"
+        if path_exists(spark, f"{log_path}/_SUCCESS"):
+            continue
+        until = dates[min(last, len(dates))]
+        due = osa.where(F.col("calendar_dt").between(dates[first].isoformat(), until.isoformat()))
+        current = osa_ops.current_rows(due).where(F.col("region").isin(list(run.regions)))
+        rows = incremental.stamp_load_columns(_raw_rows(current), "calendar_dt", run.today, batch=False)
+        export_delimited(
+            rows.join(numbers, ["region", "calendar_dt"]).select("slice_no", *rows.columns),
+            f"{root}/weekly_export/step={first}", header=True, single_file=False, null_value=NULL_MARK, by=["slice_no"],
+        )
+        files = due.where(F.col("region").isin(list(run.regions)))
+        incremental.load_log_rows(files, "weekly", run.today).write.mode("overwrite").parquet(log_path)
+    # The slice's number is in its folder's name.
+    loaded = _exported(spark, f"{root}/weekly_export").withColumn("slice_no", F.col("slice_no").cast("int")).drop("step")
+    missing = incremental.missing_slices(slices, loaded)
+    for row in missing.orderBy("slice_no").collect():
+        log.warning("slice %d has no rows: region %s on %s", row.slice_no, row.region, row.load_date)
+    return loaded.select("slice_no", *[name for name in loaded.columns if name != "slice_no"]), missing
+
+
 def service_level_full_refresh(
     spark: SparkSession, sf_dir: str, load_date: date = date(2024, 4, 29), table: str = "service_level"
 ) -> DataFrame:

@@ -48,6 +48,11 @@ def warehouse_for(spark: SparkSession, source: str, area: str = "warehouse") ->
     return f"{work_dir(spark)}/shelfspark/{area}/{tag}"
 
 
+def table_name(source: str, name: str) -> str:
+    """A catalog name for table ``name`` of the input folder ``source``; each folder has its own."""
+    return f"{name}_{hashlib.md5(source.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the file system that ``path`` names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

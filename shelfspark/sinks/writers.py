@@ -9,6 +9,7 @@ writes a few well-sized files instead of one file per partition per task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,28 @@ def insert_overwrite(df: DataFrame, table: str) -> None:
     df.select(*target_cols).write.insertInto(table, overwrite=True)
 
 
+def publish_table(df: DataFrame, table: str, root: str) -> None:
+    """Replace the whole content of catalog table ``table`` in one step.
+
+    The rows are written to a new folder under ``root`` first. Then the catalog
+    entry moves there, so readers of the name see the old or the new content, and
+    a run that fails while writing leaves the old. Earlier folders stay for
+    readers that have begun; ``df`` may read the table itself.
+    """
+    spark = df.sparkSession
+    path = f"{root}/{table}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(table):
+        held = [(field.name, field.dataType) for field in spark.table(table).schema]
+        if held != [(field.name, field.dataType) for field in df.schema]:
+            raise ValueError(f"{table} holds columns {held}")
+        location = path.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) SET LOCATION '{location}'", args={"t": table})
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+    spark.catalog.refreshTable(table)
+
+
 def export_delimited(
     df: DataFrame,
     path: str,
@@ -85,17 +108,19 @@ def export_delimited(
     single_file: bool = True,
     escape: str = '"',
     null_value: str = "",
+    by: Sequence[str] = (),
 ) -> None:
-    """Overwrite ``path`` with delimited text; one file when ``single_file``.
+    """Overwrite ``path`` with delimited text; one file when ``single_file``, a folder for each ``by``.
 
     A single file means one writing task, which suits small extracts only.
     Quotes inside fields are doubled, the same convention the feed reader
     expects; outer spaces and microseconds are kept. With a ``null_value`` such as
     ``NULL_MARK``, readers that know it also tell nulls from empty texts.
     """
-    out = df.repartition(1) if single_file else df
+    out = df.repartition(1) if single_file else df.hint("rebalance", *by) if by else df
     (
         out.write.mode("overwrite")
+        .partitionBy(*by)
         .option("sep", sep)
         .option("header", header)
         .option("quote", '"')

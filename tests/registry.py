@@ -12,6 +12,8 @@ MODULES = [
     "quality_jobs",
     "dimension_jobs",
     "gap_jobs",
+    "sales_jobs",
+    "feed_jobs",
     "extract_jobs",
     "learning_jobs",
     "stream_jobs",

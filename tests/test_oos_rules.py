@@ -165,3 +165,36 @@ def test_most_marginal_stores_are_relabelled_first(spark):
             (1, by_tie[1][1]), (2, by_tie[2][1]), (3, by_tie[3][0]), (3, by_tie[3][1])
         }
         assert all(r["status"] == oos.IN_STOCK for r in chosen)
+
+
+def test_items_without_a_threshold_row_have_no_parameters(spark):
+    """Item 1 has no row, item 2 one without a value; both sell faster and have spiked."""
+    tables = _tables(spark)
+    keys = "retailer_key bigint, item_key bigint"
+    tables["gap_thresholds"] = spark.createDataFrame([(DAY, 1, 2, None)], f"end_day_key int, {keys}, gap_p95 double")
+    tables["velocity"] = spark.createDataFrame(
+        [(DAY - 364, DAY, 1, i, 2.0) for i in (1, 2)], f"base_day_key int, curr_day_key int, {keys}, velocity_ratio double"
+    )
+    tables["spike_events"] = spark.createDataFrame(
+        [(DAY, 1, "item", i, "spike", DAY - 1) for i in (1, 2)],
+        "exec_day_key int, retailer_key bigint, scope string, scope_key bigint, event string, event_day_key int",
+    )
+    rows = {r.item_key: r for r in oos.classify_days(spark, tables, DAY, DAY, RULE, VERSIONS).collect()}
+    assert rows[1].status == rows[2].status == oos.NO_THRESHOLD
+    assert (rows[1].velocity_ratio, rows[1].item_spike_day_key) == (None, None)
+    assert (rows[2].velocity_ratio, rows[2].item_spike_day_key) == (2.0, DAY - 1)
+
+
+def test_a_store_item_with_two_rows_is_relabelled_once(spark):
+    columns = "day_key int, retailer_key long, venue_key long, item_key long"
+    fact = spark.createDataFrame(
+        [(DAY, 1, 1, 1, 9, 2.0, 2), (DAY, 1, 1, 1, 5, 2.0, 2), (DAY, 1, 2, 1, 7, 2.0, 2), (DAY, 1, 3, 1, 30, 2.0, 2)],
+        f"{columns}, sales_gap int, gap_threshold double, status int",
+    )
+    quotas = spark.createDataFrame([(DAY, 1, 1, 4, 2)], "day_key int, retailer_key long, item_key long, cluster_id int, quota long")
+    clusters = spark.createDataFrame([(venue, 4) for venue in (1, 2, 3)], "venue_key long, cluster_id int")
+    chosen = oos.select_status_adjustments(fact, quotas, clusters)
+    assert sorted(r.venue_key for r in chosen.collect()) == [1, 2]
+    others = {name: F.lit(None) for name in oos.STOCK_FACT_COLUMNS if name not in fact.columns}
+    adjusted = oos.apply_status_adjustments(fact.withColumns(others), chosen.union(chosen))
+    assert sorted(r.status for r in adjusted.collect()) == [1, 1, 1, 2]
