@@ -1,8 +1,8 @@
 """Language identification as a mixture of languages per document.
 
-Byte trigrams of lower-cased text are counted against a fixed set of frequent
-trigrams. From labelled documents each language gets a smoothed distribution
-over that set. A document is then modelled as drawn from a mixture of them:
+Byte trigrams of lower-cased text are counted against a fixed set: the most
+frequent ones of each language. From labelled documents each language gets a
+smoothed distribution over that set. A document is then modelled as drawn from a mixture of them:
 expectation-maximisation estimates the proportions, once for each number of
 languages, and the set with the best likelihood less a penalty per language
 (half the logarithm of the trigram count, as in the Bayesian information
@@ -10,8 +10,9 @@ criterion) is chosen. The language with the largest share is the prediction.
 
 Defined results for odd input:
 
-- a null text or one without a letter is ``und`` with score 0, as is a text
-  without any known trigram, or every text if no labelled document exists;
+- a null text or one without a letter is ``und`` with score 0, as is every text
+  if no labelled document exists;
+- a text with letters but without any known trigram has equal shares of all languages;
 - rows without a language label are not learned from;
 - equal shares go to the language first in alphabetical order;
 - repeated rows are returned as they are; an empty table gives an empty result.
@@ -24,16 +25,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.llm.storage import stored
 from shelfspark.llm.workers import ship_package
 
 UNDETERMINED = "und"
 # About this many documents are learned from, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 8_000
-# Trigrams in the model: the most frequent ones of the training documents.
-TRIGRAMS = 2_048
+# Trigrams that each language adds to the model: its own most frequent ones.
+TRIGRAMS = 512
 STEPS = 12
 # Texts whose trigram counts are held together, to bound memory.
 TEXTS_AT_ONCE = 256
@@ -51,13 +53,13 @@ class LanguageModel(NamedTuple):
 
     def columns(self) -> np.ndarray:
         """The column of every possible trigram; one past the last for unknown ones."""
-        found = np.full(1 << 24, len(self.codes), dtype=np.int16)
+        found = np.full(1 << 24, len(self.codes), dtype=np.min_scalar_type(len(self.codes)))
         found[self.codes] = np.arange(len(self.codes))
         return found
 
 
-def _trigram_codes(text: bytes) -> np.ndarray:
-    data = np.frombuffer(text, dtype=np.uint8).astype(np.uint32)
+def _trigram_codes(text: str) -> np.ndarray:
+    data = np.frombuffer(f" {text} ".lower().encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)
     return data[:-2] << 16 | data[1:-1] << 8 | data[2:]
 
 
@@ -65,12 +67,15 @@ def _count_codes(rows):
     """Trigram counts per language of each batch of labelled texts."""
     for batch in rows:
         for language, texts in batch.dropna().groupby("lang")["text"]:
-            codes, counts = np.unique(
-                _trigram_codes("\n".join(texts).lower().encode("utf-8", "replace")), return_counts=True
-            )
+            codes, counts = np.unique(_trigram_codes("  ".join(texts)), return_counts=True)
             yield pd.DataFrame({"lang": language, "code": codes.astype(np.int64), "n": counts})
 
 
+def sample_bound(documents: int) -> int:
+    """Of ``documents`` evenly spread signed 64-bit hashes, about TRAINING_DOCUMENTS are at most this."""
+    return min(2**63 - 1, 2**64 * TRAINING_DOCUMENTS // max(1, documents) - 2**63)
+
+
 def train(docs: DataFrame) -> LanguageModel:
     """A model of the non-null ``lang`` labels of ``docs``.
 
@@ -79,8 +84,8 @@ def train(docs: DataFrame) -> LanguageModel:
     """
     ship_package(docs.sparkSession)
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    # Documents without an id are chosen by their text.
+    chosen = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))) <= sample_bound(labelled.count())
     counted = (
         labelled.where(chosen)
         .select("lang", "text")
@@ -88,7 +93,9 @@ def train(docs: DataFrame) -> LanguageModel:
         .groupBy("code", "lang")
         .agg(F.sum("n").alias("n"))
     )
-    frequent = counted.groupBy("code").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "code").limit(TRIGRAMS)
+    counted = stored(counted, "trigrams")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
+    frequent = counted.withColumn("rank", rank).where(F.col("rank") <= TRIGRAMS).select("code").distinct()
     table = counted.join(frequent, "code").select("code", "lang", "n").toPandas()
     counts = table.pivot_table(index="lang", columns="code", values="n", fill_value=0).sort_index()
     smoothed = counts.to_numpy(dtype=float) + SMOOTHING
@@ -124,7 +131,7 @@ def _trigram_counts(texts: list[str], columns: np.ndarray, known: int) -> np.nda
     """How often each known trigram is in each text."""
     return np.stack(
         [
-            np.bincount(columns[_trigram_codes(text.lower().encode("utf-8", "replace"))], minlength=known + 1)[:known]
+            np.bincount(columns[_trigram_codes(text)], minlength=known + 1)[:known]
             for text in texts
         ]
     ).astype(float)
@@ -138,21 +145,20 @@ def identify(texts: pd.Series, model: LanguageModel, columns: np.ndarray) -> pd.
         rows = readable[start : start + TEXTS_AT_ONCE]
         counts = _trigram_counts([texts.iloc[i] for i in rows], columns, len(model.codes))
         some = counts.sum(axis=1) > 0
-        rows = np.array(rows)[some]
-        if not len(rows):
-            continue
-        for i, shares in zip(rows, language_shares(counts[some], model.likelihoods)):
+        found_shares = np.full((len(rows), len(model.languages)), 1 / len(model.languages))
+        if some.any():
+            found_shares[some] = language_shares(counts[some], model.likelihoods)
+        for i, shares in zip(rows, found_shares):
             order = [k for k in np.argsort(-shares, kind="stable") if shares[k] > 0]
             names = [model.languages[k] for k in order]
             found[i] = (names[0], float(min(1.0, shares[order[0]])), names, shares[order].tolist())
     return pd.DataFrame(found, columns=["lang_pred", "score", "languages", "shares"])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with the struct column ``language`` (see LANGUAGE_COLUMNS) from ``text`` alone."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
+def _language(docs: DataFrame, model: LanguageModel) -> Column:
+    """The struct of LANGUAGE_COLUMNS for the ``text`` of ``docs``."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(LANGUAGE_COLUMNS)
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -160,11 +166,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield identify(texts, shared.value, columns)
 
-    return docs.withColumn("language", language("text"))
+    return language("text")
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with the struct column ``language`` (see LANGUAGE_COLUMNS) from ``text`` alone."""
+    return docs.withColumn("language", _language(docs, model))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents of which one language makes up at least ``min_score``."""
-    return identify_languages(docs, model).where(
-        (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= min_score)
-    ).drop("language")
+    """The documents of which one language makes up at least ``min_score``, with all their columns."""
+    whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    identified = docs.select(whole.alias("document"), _language(docs, model).alias("found"))
+    kept = identified.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score))
+    return kept.select("document.*")
