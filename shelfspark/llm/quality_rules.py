@@ -3,9 +3,13 @@
 Base rules reject texts that are short or repeat themselves. The cross-document
 rule finds boilerplate: lines are normalised and hashed, and a line that more
 than a limit of a host's documents hold is removed from them. A document of
-which too little is left is rejected. Copies of one document hold the same lines
-without these being boilerplate, so all copies and near copies of a document count
-as one; the copies themselves are left to deduplication.
+which too little is left is rejected.
+
+Copies of one document hold the same lines without these being boilerplate. They
+are told from pages of one template by what they say besides the frequent lines:
+pages say something of their own, copies nothing but a frequent line with some
+words changed. Documents that consist mostly of frequent lines are compared by
+that, and those that agree count as one; the copies are left to deduplication.
 
 Everything is built from Spark expressions.
 
@@ -20,13 +24,10 @@ Defined results for odd input:
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.components import component_roots
-from shelfspark.llm.simhash import lower_ascii, shingles, vote, words
+from shelfspark.llm.simhash import shingles, words
 from shelfspark.llm.storage import stored
 
 MIN_WORDS = 50
@@ -36,8 +37,10 @@ WINDOW_WORDS = 3
 SYMBOLS = r"[#*$%&|<>]"
 # A line in more of a host's documents than this is boilerplate.
 MAX_LINE_DOCUMENTS = 20
-# Bytes in which the fingerprints of near copies may differ.
-COPY_BYTES = 2
+# Documents with a smaller share of frequent lines are counted one by one.
+MOSTLY_FREQUENT = 0.5
+# A line with at least this share of its word pairs in frequent lines is a changed one.
+CHANGED_SHARE = 0.5
 # Documents keep at least this share of their characters, or are rejected.
 MIN_SHARE_LEFT = 0.2
 
@@ -125,56 +128,79 @@ def _host() -> Column:
 
 
 def _document_lines(docs: DataFrame) -> DataFrame:
-    """One row per non-blank line: its document, host, place, hash and length."""
-    lines = docs.select(*_key(), _host(), F.posexplode(F.transform(_lines(F.col("text")), _normalised)).alias("at", "l"))
+    """One row per non-blank line: its document and that one's size, its host, place, hash, text and length."""
+    lines = docs.select(
+        *_key(), _host(), F.length("text").alias("size"),
+        F.posexplode(F.transform(_lines(F.col("text")), _normalised)).alias("at", "l"),
+    )
     return lines.where("l != ''").select(
-        *KEY, "_host", "at", F.xxhash64("l").alias("line"), F.length("l").alias("chars")
+        *KEY, "_host", "size", "at", F.xxhash64("l").alias("line"), "l", F.length("l").alias("chars")
     )
 
 
-def _copies(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``_text_hash`` and ``copy_of`` for each of ``texts``: equal for copies and near copies.
+def _word_pairs(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``pair``, the hash of two neighbouring words, or of the only word, of each line ``l``."""
+    return shingles(lines, keys, words(F.col("l")), 2).select(*keys, F.xxhash64("term").alias("pair"))
 
-    Texts are near copies if their SimHash fingerprints differ in at most
-    COPY_BYTES of eight bytes, or if such texts connect them.
+
+def _own_content(docs: DataFrame, places: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``content`` of each text that is mostly frequent lines: equal if they say the same besides.
+
+    Lines that resemble a frequent line of the host are left out; ``content`` is 0 if
+    none other is left.
     """
-    used = docs.select(*_key(), "text")
-    voted = vote(shingles(used, KEY, words(lower_ascii(F.col("text"))), WINDOW_WORDS), KEY)
-    # Joined after the vote, so that no text is shuffled.
-    prints = stored(voted.join(texts, "_text_hash", "left_semi").select("_text_hash", "fingerprint").distinct(), "copies")
-    masks = [
-        sum(0xFF << 8 * byte for byte in range(8) if byte not in changed) for changed in combinations(range(8), COPY_BYTES)
-    ]
-    signed = [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
-    parts = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)]
-    keyed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*parts)).alias("part"))
-    shared = keyed.groupBy("part").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b")
-    links = keyed.join(shared.select("part", "a"), "part").select("a", F.col("fingerprint").alias("b"))
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    return prints.join(roots, "fingerprint", "left").select(
-        "_text_hash", F.coalesce("root", "fingerprint").alias("copy_of")
+    text, line = ["_text_hash", "_host"], ["_host", "line"]
+    mostly = stored(
+        places.groupBy(*KEY, "_host", "size")
+        .agg(F.sum("chars").alias("chars"))
+        .where(F.col("chars") >= MOSTLY_FREQUENT * F.col("size"))
+        .select(*text)
+        .distinct(),
+        "mostly-frequent",
     )
+    known = _word_pairs(places.groupBy(*line).agg(F.first("l").alias("l")), ["_host"]).distinct()
+    known = stored(known.withColumn("known", F.lit(1)), "frequent-pairs")
+    lines = _document_lines(docs).join(mostly, text, "left_semi").join(frequent, line, "left_anti")
+    own = lines.select(*text, "line", "l").dropDuplicates([*text, "line"])
+    pairs = _word_pairs(own, [*text, "line"]).join(known, ["_host", "pair"], "left")
+    said = (
+        pairs.groupBy(*text, "line")
+        .agg((F.count("known") < CHANGED_SHARE * F.count("*")).alias("own"))
+        .where("own")
+        .groupBy(*text)
+        .agg(F.bit_xor("line").alias("content"))
+    )
+    return mostly.join(said, text, "left").select(*text, F.coalesce("content", F.lit(0).cast("long")).alias("content"))
 
 
 def _boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
-    """The places of boilerplate: rows of ``_document_lines`` whose line is above the limit."""
+    """The places of boilerplate: rows of ``_document_lines`` whose line is above the limit.
+
+    Tables of frequent lines are stored, so that Spark knows their size: it sends small
+    ones to all tasks and otherwise can split a very common line over several.
+    """
     line = ["_host", "line"]
     lines = _document_lines(docs)
     # Only lines that stand often enough can be held by enough documents.
-    often = lines.groupBy(*line).agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select(*line)
-    places = stored(lines.join(often, line), "lines")
-    held = places.select(*line, "_text_hash").distinct()
-    many = held.groupBy(*line).agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select(*line)
-    held = stored(held.join(many, line), "held-lines")
+    often = lines.groupBy(*line).agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
+    places = stored(lines.join(stored(often.select(*line), "often"), line), "lines")
+    many = (
+        places.select(*line, "_text_hash").distinct().groupBy(*line).agg(F.count("*").alias("n"))
+    ).where(F.col("n") > max_documents)
+    many = stored(many.select(*line), "frequent")
+    places = places.join(many, line)
+    content = stored(_own_content(docs, places, many), "content")
     frequent = (
-        held.join(_copies(docs, held.select("_text_hash").distinct()), "_text_hash")
-        .select(*line, "copy_of")
+        places.select(*line, "_text_hash")
+        .distinct()
+        .join(content, ["_text_hash", "_host"], "left")
+        .select(*line, F.coalesce("content", "_text_hash").alias("content"))
         .distinct()
         .groupBy(*line)
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > max_documents)
     )
-    return places.join(frequent.select(*line), line)
+    return places.join(stored(frequent.select(*line), "boilerplate"), line)
 
 
 def _removed(docs: DataFrame, max_documents: int) -> DataFrame:
@@ -215,17 +241,17 @@ def apply_quality_rules(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS
     Verdicts are stored before texts are joined to them, so that the statistics
     are computed once and on narrow rows.
     """
-    columns = [F.col(f"`{name}`") for name in docs.columns]
     verdicts = stored(
         _judged(docs, max_documents).select(*KEY, "_host", "kept", "removed_lines"), "quality"
     )
     kept = verdicts.where("kept").groupBy(*KEY, "_host").agg(F.first("removed_lines").alias("removed_lines"))
-    cleaned = F.array_join(
-        F.filter(_lines(F.col("text")), lambda _, at: ~F.array_contains("removed_lines", at)), "\n"
-    )
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(cleaned)
+    text = F.col("document.text")
+    left = F.filter(_lines(text), lambda _, at: ~F.array_contains("removed_lines", at))
+    cleaned = F.when(F.col("removed_lines").isNull(), text).otherwise(F.array_join(left, "\n"))
+    # The document's own columns may have any name.
+    whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
     return (
-        docs.select(*columns, *_key(), _host())
+        docs.select(whole, *_key(), _host())
         .join(kept, [*KEY, "_host"])
-        .select(*[text.alias(name) if name == "text" else F.col(f"`{name}`") for name in docs.columns])
+        .select(*[cleaned.alias(name) if name == "text" else F.col(f"document.`{name}`") for name in docs.columns])
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+import pytest
 from helpers import documents, prose, with_odd_columns
+from pyspark.sql import functions as F
 
 from shelfspark.llm.quality_rules import STATISTICS, apply_quality_rules, quality_report
 
@@ -43,6 +46,7 @@ def test_boilerplate_goes_and_copies_are_not_boilerplate(spark):
     elsewhere = [(20, f"{prose(50, 60)}\n{footer}", None, None)]
     hollow = [(30, "\n".join([footer] * 3 + [prose(97, 1)]), None, "a")]
     docs = with_odd_columns(documents(spark, [*pages, *copies, *elsewhere, *hollow, pages[0]]))
+    docs = docs.withColumns({name: F.lit("own") for name in ("removed_lines", "document", "kept", "_host")})
     kept = apply_quality_rules(docs, max_documents=4)
     assert kept.columns == docs.columns
     texts = {row["doc_id"]: row["text"] for row in kept.collect()}
@@ -81,6 +85,30 @@ def test_near_copies_count_as_one_document(spark):
     assert {(r["kept"], r["removed_chars"]) for r in report} == {(True, 0)}
 
 
+@pytest.mark.parametrize(("shared", "own"), [(480, 12), (480, 25), (120, 3)])
+def test_pages_of_one_template_are_rejected(spark, shared, own):
+    template = [prose(800 + i, shared // 8) for i in range(8)]
+    pages = [(i, "\n".join([*template[:4], prose(3000 + i, own), *template[4:]]), None, "a") for i in range(200)]
+    report = quality_report(documents(spark, pages)).collect()
+    assert {(r["kept"], r["removed_chars"]) for r in report} == {(False, sum(map(len, template)))}
+
+
+def test_random_hosts_match_a_plain_count(spark):
+    """Lines are drawn from a few, and every document says something of its own too."""
+    rng = random.Random(8)
+    common = [prose(900 + i, 9) for i in range(12)]
+    rows = []
+    for i in range(120):
+        lines = [*rng.choices(common, weights=range(1, 13), k=rng.randrange(1, 9)), prose(4000 + i, 60)]
+        rng.shuffle(lines)
+        rows.append((i, "\n".join(lines), None, rng.choice("ab")))
+    held = Counter((host, line) for _, text, _, host in rows for line in set(text.split("\n")))
+    for row in quality_report(documents(spark, rows), max_documents=12).collect():
+        text, host = rows[row["doc_id"]][1], rows[row["doc_id"]][3]
+        gone = sum(len(line) for line in text.split("\n") if held[host, line] > 12)
+        assert (row["removed_chars"], row["kept"]) == (gone, not row["base_failed"] and len(text) - gone >= 0.2 * len(text))
+
+
 def test_a_line_counts_once_in_each_document(spark):
     edge = prose(500, 5)
     pages = [(i, f"{edge}\n{prose(600 + i, 60)}\n{edge}", None, "many") for i in range(21)]
