@@ -3,9 +3,10 @@
 Texts are cut into sentences, each line on its own. Sentences are normalised and
 hashed, and the hashes are grouped over the whole corpus. The occurrence in the
 document with the smallest id stays, the first one there; the others go if
-they stand in a run of repeated sentences of at least MIN_RUN_WORDS words, so that
-phrases which any text may contain are left alone. What was removed is returned as
-spans of the original text.
+they stand in a run of repeated sentences of at least MIN_RUN_WORDS words. A
+shorter sentence repeats only if it follows the same one as before, so that common
+phrases which happen to stand side by side are left alone. What was removed is
+returned as spans of the original text.
 
 Defined results for odd input:
 
@@ -13,6 +14,7 @@ Defined results for odd input:
 - documents without an id rank after all others; texts that share an id (or
   have none) rank by a hash of the text;
 - rows that repeat id and text are changed alike and all returned;
+- a very long text is cut like any other, and its sentences are compared in many tasks;
 - an empty table gives an empty result; other columns are passed through.
 """
 
@@ -25,12 +27,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.storage import stored
 from shelfspark.llm.workers import ship_package
 
-# Text up to and with its end marks and white space.
-SENTENCE = r"[^.!?\n]+[.!? \t\n\x0B\f\r]*|[.!? \t\n\x0B\f\r]+"
+# Text up to and with its end marks, also those of other scripts, and white space.
+ENDS = ".!?。！？｡।؟۔"
+SENTENCE = rf"[^{ENDS}\n]+[{ENDS} \t\n\x0B\f\r]*|[{ENDS} \t\n\x0B\f\r]+"
 MARGIN = " \t\n\x0b\f\r"
 MIN_RUN_WORDS = 11
+# Thai to Khmer, Japanese and Chinese stand without spaces: two characters count as a word.
+UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]"
 
 LAST_RANK = 2**63 - 1
 KEY = ["_rank", "_text_hash"]
@@ -42,17 +48,28 @@ def _key() -> list[Column]:
     return [rank, F.xxhash64("text").alias("_text_hash")]
 
 
-def _sentences(docs: DataFrame) -> DataFrame:
-    """One row per sentence that isn't blank: its document, place and digest."""
-    listed = docs.select(*_key(), F.posexplode(F.regexp_extract_all("text", F.lit(SENTENCE), F.lit(0))).alias("at", "s"))
-    normal = listed.select(*KEY, "at", F.lower(F.btrim("s", F.lit(MARGIN))).alias("s")).where("s != ''")
+def _sentences(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per sentence that isn't blank: its document, place and digest.
+
+    The digest of a sentence with less than ``min_words`` words covers the one before it too.
+    """
+    cut = F.regexp_extract_all("text", F.lit(SENTENCE), F.lit(0))
+    placed = F.transform(cut, lambda s, at: F.struct(at.alias("at"), F.lower(F.btrim(s, F.lit(MARGIN))).alias("s")))
+    listed = docs.select(*_key(), F.filter(placed, lambda one: one["s"] != "").alias("_all"))
+    each = listed.select(*KEY, "_all", F.posexplode_outer("_all").alias("_i", "_one")).where("_one IS NOT NULL")
+    s = F.col("_one.s")
+    n_words = F.greatest(F.size(F.split(s, r"\s+")), (F.regexp_count(s, F.lit(UNSPACED)) / 2).cast("int"))
+    unit = F.when(n_words >= min_words, s).otherwise(
+        F.concat(F.coalesce(F.get("_all", F.col("_i") - 1)["s"], F.lit("")), F.lit("\n"), s)
+    )
+    normal = each.select(*KEY, F.col("_one.at").alias("at"), unit.alias("s"))
     # Together 96 bits, so that different sentences hardly ever meet.
     return normal.select(*KEY, "at", F.xxhash64("s").alias("h1"), F.hash("s").alias("h2"))
 
 
-def repeated_sentences(docs: DataFrame) -> DataFrame:
+def repeated_sentences(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     """For each document, the places of its sentences that an earlier document has."""
-    sentences = _sentences(docs)
+    sentences = _sentences(docs, min_words)
     document = F.struct(*KEY)
     shared = (
         sentences.groupBy("h1", "h2")
@@ -60,6 +77,8 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
         .where(F.col("first") < F.col("last"))
         .select("h1", "h2", "first")
     )
+    # Stored, so that Spark can split a very common sentence over several tasks.
+    shared = stored(shared, "repeated-sentences")
     return (
         sentences.join(shared, ["h1", "h2"])
         .where(document > F.col("first"))
@@ -68,20 +87,29 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     )
 
 
+def _words(sentence: str) -> int:
+    return max(len(sentence.split()), len(re.findall(UNSPACED, sentence)) // 2)
+
+
 def without_repeats(text: str, repeated: set[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
     """``text`` without its long runs of repeated sentences, and the spans of these."""
     seen: set[str] = set()
     spans: list[tuple[int, int]] = []
     start = words = 0
+    before = ""
     for at, match in enumerate(re.finditer(SENTENCE, text)):
         normal = match[0].strip(MARGIN).lower()
-        if at in repeated or normal in seen:
-            words += len(normal.split())
+        size = _words(normal)
+        unit = normal if size >= min_words else f"{before}\n{normal}"
+        if at in repeated or unit in seen:
+            words += size
         elif normal:
             if words >= min_words:
                 spans.append((start, match.start() - start))
             start, words = match.end(), 0
-        seen.add(normal)
+        if normal:
+            seen.add(unit)
+            before = normal
     if words >= min_words:
         spans.append((start, len(text) - start))
     kept, end = [], 0
@@ -91,8 +119,11 @@ def without_repeats(text: str, repeated: set[int], min_words: int) -> tuple[str,
     return "".join([*kept, text[end:]]), spans
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """``docs`` with cleaned texts, and in ``removed`` the spans cut from each original."""
+def remove_repeats(docs: DataFrame, min_words: int = MIN_RUN_WORDS, removed: str | None = "removed") -> DataFrame:
+    """``docs`` with cleaned texts, and in column ``removed`` the spans cut from each original.
+
+    Without a name for it the column is left out.
+    """
     ship_package(docs.sparkSession)
 
     @F.pandas_udf(CLEANED)
@@ -104,9 +135,11 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame
             ]
             yield pd.DataFrame(rows, columns=["text", "removed"])
 
-    columns = [F.col(f"`{name}`") for name in docs.columns]
-    marked = docs.select(*columns, *_key()).join(repeated_sentences(docs), KEY, "left")
-    return marked.withColumn("_cleaned", cleaned("text", "_repeated")).select(
-        *[F.col("_cleaned.text") if name == "text" else F.col(f"`{name}`") for name in docs.columns],
-        F.col("_cleaned.removed").alias("removed"),
+    # The documents' own columns may have any name.
+    whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
+    marked = docs.select(whole, *_key()).join(repeated_sentences(docs, min_words), KEY, "left")
+    found = marked.select("document", cleaned("document.text", "_repeated").alias("cleaned"))
+    return found.select(
+        *[F.col("cleaned.text") if name == "text" else F.col(f"document.`{name}`") for name in docs.columns],
+        *([F.col("cleaned.removed").alias(removed)] if removed else []),
     )
