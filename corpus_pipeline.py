@@ -42,7 +42,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document has; every document stays."""
-    return _with_size(remove_repeats(docs).select(*[F.col(f"`{name}`") for name in docs.columns]))
+    return _with_size(remove_repeats(docs, removed=None))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
