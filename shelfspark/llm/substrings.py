@@ -30,13 +30,17 @@ from pyspark.sql import functions as F
 from shelfspark.llm.storage import stored
 from shelfspark.llm.workers import ship_package
 
-# Text up to and with its end marks, also those of other scripts, and white space.
-ENDS = ".!?。！？｡।؟۔"
-SENTENCE = rf"[^{ENDS}\n]+[{ENDS} \t\n\x0B\f\r]*|[{ENDS} \t\n\x0B\f\r]+"
+def _sentence(ends: str) -> str:
+    """A pattern for text up to and with its end marks and white space."""
+    return rf"[^{ends}\n]+[{ends} \t\n\x0B\f\r]*|[{ends} \t\n\x0B\f\r]+"
+
+
+SENTENCE = _sentence(".!?")
+# With the end marks of other scripts. It is much slower, so only texts in these are cut by it:
+# those with more than one and a half bytes a character.
+SENTENCE_OTHER_SCRIPTS = _sentence(".!?。！？｡।؟۔")
 MARGIN = " \t\n\x0b\f\r"
 MIN_RUN_WORDS = 11
-# Thai to Khmer, Japanese and Chinese stand without spaces: two characters count as a word.
-UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]"
 
 LAST_RANK = 2**63 - 1
 KEY = ["_rank", "_text_hash"]
@@ -53,12 +57,16 @@ def _sentences(docs: DataFrame, min_words: int) -> DataFrame:
 
     The digest of a sentence with less than ``min_words`` words covers the one before it too.
     """
-    cut = F.regexp_extract_all("text", F.lit(SENTENCE), F.lit(0))
+    cut = F.when(
+        2 * F.octet_length("text") > 3 * F.length("text"), F.regexp_extract_all("text", F.lit(SENTENCE_OTHER_SCRIPTS), F.lit(0))
+    ).otherwise(F.regexp_extract_all("text", F.lit(SENTENCE), F.lit(0)))
     placed = F.transform(cut, lambda s, at: F.struct(at.alias("at"), F.lower(F.btrim(s, F.lit(MARGIN))).alias("s")))
     listed = docs.select(*_key(), F.filter(placed, lambda one: one["s"] != "").alias("_all"))
     each = listed.select(*KEY, "_all", F.posexplode_outer("_all").alias("_i", "_one")).where("_one IS NOT NULL")
     s = F.col("_one.s")
-    n_words = F.greatest(F.size(F.split(s, r"\s+")), (F.regexp_count(s, F.lit(UNSPACED)) / 2).cast("int"))
+    # Scripts without spaces take three bytes a character; two characters count as a word.
+    spaces = F.length(s) - F.length(F.replace(s, F.lit(" "), F.lit("")))
+    n_words = F.when(F.octet_length(s) > 2 * F.length(s), F.expr("length(_one.s) div 2")).otherwise(spaces + 1)
     unit = F.when(n_words >= min_words, s).otherwise(
         F.concat(F.coalesce(F.get("_all", F.col("_i") - 1)["s"], F.lit("")), F.lit("\n"), s)
     )
@@ -88,7 +96,7 @@ def repeated_sentences(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataF
 
 
 def _words(sentence: str) -> int:
-    return max(len(sentence.split()), len(re.findall(UNSPACED, sentence)) // 2)
+    return len(sentence) // 2 if len(sentence.encode()) > 2 * len(sentence) else sentence.count(" ") + 1
 
 
 def without_repeats(text: str, repeated: set[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
@@ -97,12 +105,13 @@ def without_repeats(text: str, repeated: set[int], min_words: int) -> tuple[str,
     spans: list[tuple[int, int]] = []
     start = words = 0
     before = ""
-    for at, match in enumerate(re.finditer(SENTENCE, text)):
+    other = 2 * len(text.encode()) > 3 * len(text)
+    for at, match in enumerate(re.finditer(SENTENCE_OTHER_SCRIPTS if other else SENTENCE, text)):
         normal = match[0].strip(MARGIN).lower()
         size = _words(normal)
         unit = normal if size >= min_words else f"{before}\n{normal}"
         if at in repeated or unit in seen:
-            words += size
+            words += size if normal else 0
         elif normal:
             if words >= min_words:
                 spans.append((start, match.start() - start))
