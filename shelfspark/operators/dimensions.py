@@ -222,22 +222,6 @@ def status_versions(per_file: DataFrame) -> DataFrame:
     return out.withColumn("is_current", F.col("valid_to_file_id").isNull())
 
 
-def extend_status_history(history: DataFrame, new_files: DataFrame) -> DataFrame:
-    """Append the versions that newer files start and close the current versions they end.
-
-    ``new_files`` is :func:`line_status_per_file` of files later than any in
-    ``history``. Each line's current version re-enters as the status of its
-    first file, so one pass of :func:`status_versions` over it and the new
-    files yields the current version (now closed, if the status changed)
-    and the new ones; earlier, closed versions are kept as they are.
-    """
-    current = history.where("is_current").select(
-        "po_num", "po_line", F.col("valid_from_file_id").alias("file_id"), "po_status"
-    )
-    replayed = status_versions(current.unionByName(new_files.select(*current.columns)))
-    return history.where(~F.col("is_current")).unionByName(replayed.select(*history.columns))
-
-
 def apply_status_changes(history: DataFrame, new_file: DataFrame) -> DataFrame:
     """One incremental SCD2 step: close changed current versions and open new ones.
 

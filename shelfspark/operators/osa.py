@@ -192,3 +192,45 @@ def lost_sales_call_list(osa: DataFrame, as_of_batch: int, first: date, last: da
     order = [F.desc("lost_sales"), *place]
     top = sums.where(F.col("lost_sales") > 0).orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), *place, "lost_sales", "loss_days")
+
+
+def audit_recovery(osa: DataFrame, fact: DataFrame, venues: DataFrame, item_catalog: DataFrame) -> DataFrame:
+    """For each shelf that an audit found empty: the gap rule's label, and the days until the next sale.
+
+    ``fact`` is best partitioned by day: its days before the first finding are not
+    read. Findings that it has no rows for stay, with nulls.
+    """
+    place = ["venue_key", "item_key"]
+    found = (
+        osa.where("audit_oos")
+        .select(date_to_day_key(F.to_date("calendar_dt")).cast("int").alias("day_key"), "store_nbr", "item_nbr")
+        .distinct()
+        .join(venues.select("venue_key", "store_nbr", "region"), "store_nbr")
+        .join(item_catalog.select("item_key", "item_nbr"), "item_nbr")
+        .groupBy("day_key", *place)
+        .agg(F.min("region").alias("region"), F.lit(True).alias("found"))
+        .checkpoint()
+    )
+    first = found.select(F.min("day_key")).scalar()
+    labels = (
+        fact.where(F.col("day_key") >= first)
+        .join(found.select(*place).distinct(), place, "left_semi")
+        .select(
+            "day_key", *place, (F.col("status") == OUT_OF_STOCK).alias("out"), (F.col("status") == IN_STOCK).alias("in"),
+            (F.col("sales_gap") == 0).alias("sold"),
+        )
+    )
+    days = found.unionByName(labels, allowMissingColumns=True).groupBy("day_key", *place).agg(
+        *[F.max(name).alias(name) for name in ("region", "found", "out", "in", "sold")]
+    )
+    # One store/item's days, bounded by the calendar.
+    later = Window.partitionBy(*place).orderBy("day_key").rangeBetween(1, Window.unboundedFollowing)
+    sale = F.min(F.when(F.col("sold"), F.col("day_key"))).over(later)
+    return (
+        days.withColumn("next_sale_day_key", sale)
+        .where("found")
+        .select(
+            "day_key", *place, "region", F.when(F.col("out"), True).when(F.col("in"), False).alias("rule_oos"),
+            "next_sale_day_key", (F.col("next_sale_day_key") - F.col("day_key")).alias("recovery_days"),
+        )
+    )

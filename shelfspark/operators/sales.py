@@ -95,3 +95,104 @@ def stock_cover(inventory: DataFrame, sales: DataFrame, days: int = 28) -> DataF
             F.when(F.col(f"units_{days}d") != 0, days * F.col("on_hand_qty") / F.col(f"units_{days}d")).alias("cover_days"),
         )
     )
+
+
+def latest_sales(last_sold: DataFrame) -> DataFrame:
+    """The quantity and amount of each store/item on each day that it sold.
+
+    Of several rows the one with the largest quantity counts, then the largest
+    amount; any number is larger than NaN, and NaN is larger than null.
+    """
+    sold = (F.col("days_not_sold") == 0) & (F.col("venue_key") > 0) & (F.col("item_key") > 0)
+    order = []
+    for name in ("quantity", "net_amount"):
+        value = F.col(name)
+        order += [F.when(value.isNull(), 0).when(F.isnan(value), 1).otherwise(2).alias(f"{name}_kind"), value]
+    picked = last_sold.where(sold).groupBy(*SALE_KEYS).agg(F.max(F.struct(*order)).alias("sale"))
+    return picked.select(*SALE_KEYS, "sale.quantity", "sale.net_amount")
+
+
+def daily_snapshots(sales: DataFrame, first: int, last: int) -> DataFrame:
+    """For each day, every store/item that has sold by then, with its latest sale.
+
+    A sale stands on every day until the next one, so each row of
+    :func:`latest_sales` is repeated for these days, without looking at the day before.
+    """
+    place = SALE_KEYS[1:]
+    until = F.lead("day_key").over(Window.partitionBy(*place).orderBy("day_key")) - 1
+    standing = (
+        sales.where(F.col("day_key") <= last)
+        .select(*place, F.col("day_key").alias("sold"), until.alias("until"), "quantity", "net_amount")
+        .select("*", F.greatest("sold", F.lit(first)).alias("from"), F.coalesce("until", F.lit(last)).alias("to"))
+        .where(F.col("from") <= F.col("to"))
+    )
+    days = standing.select("*", F.explode(F.sequence("from", "to")).alias("day_key"))
+    return days.select(*SALE_KEYS, (F.col("day_key") - F.col("sold")).alias("days_not_sold"), "quantity", "net_amount")
+
+
+def next_snapshot(previous: DataFrame, sales: DataFrame, day: int) -> DataFrame:
+    """The snapshot of ``day`` from that of the day before and the day's own sales."""
+    place, sale = SALE_KEYS[1:], ["quantity", "net_amount"]
+    older = previous.select(*place, (F.col("days_not_sold") + 1).alias("days_not_sold"), *sale)
+    both = older.unionByName(sales.select(*place, F.lit(0).alias("days_not_sold"), *sale))
+    latest = both.groupBy(*place).agg(
+        F.min("days_not_sold").alias("days_not_sold"), F.min_by(F.struct(*sale), "days_not_sold").alias("sale")
+    )
+    return latest.select(F.lit(day).alias("day_key"), *place, "days_not_sold", "sale.*")
+
+
+def demand_spikes(
+    sales: DataFrame, item_catalog: DataFrame, versions: Sequence[int], min_units: float = 10, factor: float = 2
+) -> DataFrame:
+    """The latest demand spike of each item and subcategory, and its reset, as known on each version's day.
+
+    A day is high if the week ending with it has at least ``min_units`` and at least
+    ``factor`` times the weekly average of the four weeks before. Days from the first
+    version on are judged. A spike is an unbroken run of high days; the day after it
+    is its reset. Only days up to six after a sale can be high, so no calendar
+    is joined.
+    """
+    by_item = sales.groupBy("day_key", "retailer_key", "item_key").agg(F.sum("units").alias("units"))
+    subcats = item_catalog.groupBy("item_key").agg(F.max("subcat_key").alias("subcat_key"))
+    scopes = F.array(
+        *[
+            F.struct(F.lit(scope).alias("scope"), F.col(key).cast("long").alias("scope_key"))
+            for scope, key in (("item", "item_key"), ("subcat", "subcat_key"))
+        ]
+    )
+    key = ["retailer_key", "scope", "scope_key"]
+    scoped = (
+        by_item.join(subcats, "item_key", "left")
+        .select("day_key", "retailer_key", "units", F.inline(scopes))
+        .where(F.col("scope_key").isNotNull())
+        .groupBy("day_key", *key)
+        .agg(F.sum("units").alias("units"))
+    )
+    week = scoped.select(*key, "units", F.posexplode(F.sequence("day_key", F.col("day_key") + 6)).alias("later", "day"))
+    days = week.groupBy(*key, "day").agg(F.sum(F.when(F.col("later") == 0, F.col("units")).otherwise(0.0)).alias("units"))
+    # One item's or subcategory's days, bounded by the calendar.
+    by_day = Window.partitionBy(*key).orderBy("day")
+    high = (
+        days.withColumn("recent", F.sum("units").over(by_day.rangeBetween(-6, 0)))
+        .withColumn("before", F.sum("units").over(by_day.rangeBetween(-34, -7)))
+        .where(F.col("day").between(min(versions), max(versions)) & (F.col("recent") >= min_units))
+        .where((F.col("before") > 0) & (4 * F.col("recent") >= factor * F.col("before")))
+    )
+    runs = (
+        high.withColumn("run", F.col("day") - F.row_number().over(by_day))
+        .groupBy(*key, "run")
+        .agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    )
+    known = runs.select("*", F.explode(F.array(*[F.lit(v) for v in versions])).alias("exec_day_key"))
+    latest = (
+        known.where(F.col("first") <= F.col("exec_day_key"))
+        .groupBy("exec_day_key", *key)
+        .agg(F.max(F.struct("first", "last")).alias("spike"))
+    )
+    reset = F.when(
+        F.col("spike.last") < F.col("exec_day_key"),
+        F.struct(F.lit("reset").alias("event"), (F.col("spike.last") + 1).alias("event_day_key")),
+    )
+    spike = F.struct(F.lit("spike").alias("event"), F.col("spike.first").alias("event_day_key"))
+    events = latest.select("exec_day_key", *key, F.inline(F.array(spike, reset)))
+    return events.where(F.col("event").isNotNull())

@@ -14,7 +14,7 @@ from shelfspark.operators import analytics, inventory
 from shelfspark.operators import osa as osa_ops
 from shelfspark.operators.oos import venue_clusters
 from shelfspark.plans.config import GAP_RULE, RUN_DAY, WEEK, OsaRun
-from shelfspark.plans.oos_jobs import _run_daily, oos_status_daily_load, stock_fact_history
+from shelfspark.plans.oos_jobs import _run_daily, oos_status_daily_load, stock_fact_history, stock_fact_table
 from shelfspark.sources.tables import read_table
 
 
@@ -133,3 +133,20 @@ def lost_sales_call_list(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_table(spark, sf_dir, "osa_extract", [*osa_ops.OSA_KEYS, "batch_id", "generated_at", "lost_sales_amt"]),
         OsaRun().visible_batch, first, last, 1000,
     )
+
+
+def oos_cause_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What inventory says of each day's out-of-stock store/items, per retailer."""
+    columns = [*inventory.INVENTORY_KEYS, "file_id", "venue_dim_key", "item_dim_key", *inventory.STOCK_PLACES.values()]
+    stock = read_table(spark, sf_dir, "inventory_fact", columns)
+    return inventory.out_of_stock_causes(stock_fact_history(spark, sf_dir), stock)
+
+
+def audit_recovery_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long shelves that audits found empty went without a sale, and whether the gap rule had noticed."""
+    return osa_ops.audit_recovery(
+        read_table(spark, sf_dir, "osa_extract", ["calendar_dt", "store_nbr", "item_nbr", "audit_oos"]),
+        spark.table(stock_fact_table(spark, sf_dir)),
+        read_table(spark, sf_dir, "venues", ["venue_key", "store_nbr", "region"]),
+        read_table(spark, sf_dir, "item_catalog", ["item_key", "item_nbr"]),
+    )

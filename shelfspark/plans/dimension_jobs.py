@@ -234,20 +234,29 @@ HISTORY_SCHEMA = T.StructType(
 def maintain_line_history(spark: SparkSession, staging: DataFrame, path: str) -> DataFrame:
     """Bring the stored order-line history up to date with the staging files.
 
-    With no stored history the whole history is built in one pass. Otherwise
-    only files after the newest one already applied are read: their status
-    changes close the current versions and append new ones. The new history
-    is checkpointed, then replaces the stored one in one write.
+    A log next to the history holds a digest of each applied file. Lines in new
+    files get their history anew from all their files, so a file may arrive late;
+    the other lines stay. If an applied file has changed or is gone, the whole
+    history is built anew, as lines may have left it. The log is written last: after
+    a stop, the next run applies the same files again.
     """
+    line = ["po_num", "po_line"]
     per_file = dims.line_status_per_file(staging)
+    content = F.sum(F.xxhash64(*line, "po_status").cast("decimal(38,0)")).alias("content")
+    files = per_file.groupBy("file_id").agg(F.count("*").alias("lines"), content).checkpoint()
+    applied = _read_or_empty(spark, f"{path}_files", files.schema)
     stored = _read_or_empty(spark, path, HISTORY_SCHEMA)
-    applied = stored.agg(F.max("valid_from_file_id")).first()[0]
-    if applied is None:
+    if applied.isEmpty() or not applied.exceptAll(files).isEmpty():
         history = dims.status_versions(per_file)
     else:
-        newer = per_file.where(F.col("file_id") > F.lit(applied))
-        history = dims.extend_status_history(stored, newer)
+        new = files.join(applied, "file_id", "left_anti").select("file_id")
+        touched = per_file.join(new, "file_id", "left_semi").select(*line).distinct()
+        same = [F.col(f"l.{name}").eqNullSafe(F.col(f"t.{name}")) for name in line]
+        rebuilt = dims.status_versions(per_file.alias("l").join(touched.alias("t"), same, "left_semi"))
+        untouched = stored.alias("l").join(touched.alias("t"), same, "left_anti")
+        history = untouched.unionByName(rebuilt.select(*stored.columns))
     history.select(*HISTORY_SCHEMA.fieldNames()).checkpoint().write.mode("overwrite").parquet(path)
+    files.write.mode("overwrite").parquet(f"{path}_files")
     return read_back(spark, path, HISTORY_SCHEMA)
 
 

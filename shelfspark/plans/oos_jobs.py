@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from shelfspark.operators import oos
 from shelfspark.plans.config import HISTORY, RUN_DAY, WEEK, OosRun
-from shelfspark.session import code_fingerprint, file_fingerprint, warehouse_for
-from shelfspark.sinks.writers import read_back, recover_partitions, write_partitioned
+from shelfspark.session import code_fingerprint, file_fingerprint, table_name, warehouse_for
+from shelfspark.sinks.writers import add_partitions, read_back, write_partitioned
 from shelfspark.sources.feeds import register_raw_table
 from shelfspark.sources.tables import read_table, table_path
 
@@ -393,12 +393,8 @@ def _backfill(spark: SparkSession, sf_dir: str, span: tuple[int, int]) -> Histor
     return HistoryBackfill(spark, sf_dir, run_root(spark, sf_dir, run), run)
 
 
-def stock_fact_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] = HISTORY) -> DataFrame:
-    """The stored stock-fact history of ``span``, for reports.
-
-    This is the last finished backfill of the same inputs and code; without
-    one, the backfill runs first.
-    """
+def _finished_backfill(spark: SparkSession, sf_dir: str, span: tuple[int, int]) -> HistoryBackfill:
+    """The last finished backfill of the same inputs and code; without one, the backfill runs first."""
     runner = _backfill(spark, sf_dir, span)
     log = _log_folder(runner, "stock_fact_history", list(OOS_INPUTS))
     finished = _run_ids(spark, log, "finished-")
@@ -406,7 +402,19 @@ def stock_fact_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] =
         runner.run_id = max(finished)
     else:
         _complete(runner, "stock_fact_history", list(OOS_INPUTS))
-    return runner.read_history()
+    return runner
+
+
+def stock_fact_history(spark: SparkSession, sf_dir: str, span: tuple[int, int] = HISTORY) -> DataFrame:
+    """The stored stock-fact history of ``span``, for reports."""
+    return _finished_backfill(spark, sf_dir, span).read_history()
+
+
+def stock_fact_table(spark: SparkSession, sf_dir: str) -> str:
+    """The name of the catalog table that holds the stock-fact history, partitioned by day and retailer."""
+    table = table_name(sf_dir, "stock_fact_history")
+    register_raw_table(spark, table, _finished_backfill(spark, sf_dir, HISTORY).path("stock_fact_history"))
+    return table
 
 
 def oos_status_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -430,10 +438,11 @@ def stock_fact_catalog_refresh(
     path = f"{warehouse_for(spark, sf_dir)}/stock_fact_table/{uuid.uuid4().hex}"
     write_partitioned(fact.where(F.col("day_key") < first_new_day), path, ["day_key", "retailer_key"])
     register_raw_table(spark, table, path)
-    new = fact.where(F.col("day_key") >= first_new_day).groupBy("day_key").count()
-    for day, rows in sorted(map(tuple, new.collect())):
+    new = fact.where(F.col("day_key") >= first_new_day).groupBy("day_key")
+    counted = new.agg(F.count("*"), F.collect_set("retailer_key"))
+    for day, rows, retailers in sorted(map(tuple, counted.collect())):
         write_partitioned(fact.where(F.col("day_key") == day), path, ["day_key", "retailer_key"])
-        recover_partitions(spark, table)
+        add_partitions(spark, table, [{"day_key": day, "retailer_key": retailer} for retailer in retailers])
         seen = spark.table(table).where(F.col("day_key") == day).count()
         if seen != rows:
             raise RuntimeError(f"readers of {table} see {seen} of {rows} rows of day {day}")

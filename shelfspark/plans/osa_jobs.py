@@ -19,7 +19,7 @@ from shelfspark.operators import incremental
 from shelfspark.operators import osa as osa_ops
 from shelfspark.plans.config import OsaRun
 from shelfspark.session import path_exists, warehouse_for
-from shelfspark.sinks.writers import NULL_MARK, TIMESTAMP_FORMAT, export_delimited, read_back
+from shelfspark.sinks.writers import NULL_MARK, TIMESTAMP_FORMAT, export_delimited, read_back, write_partitioned
 from shelfspark.sources.dated import existing_slices, read_dated_partitions
 from shelfspark.sources.feeds import register_raw_table
 from shelfspark.sources.tables import read_table
@@ -321,17 +321,22 @@ def partition_restatement_apply(
 def restatement_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table as replaying every delivery in batch order leaves it.
 
-    Starts from an empty table. Each batch, read by itself, replaces the dates
-    it carries; there is one batch per day of deliveries.
+    Starts from an empty table. Each batch replaces the dates it carries; there is
+    one batch per day of deliveries. The extract is first laid out by batch, so that
+    each step reads only its own.
     """
     osa = _osa(spark, sf_dir).select(*RAW_COLUMNS)
     path = f"{_root(spark, sf_dir)}/replayed_osa/{uuid.uuid4().hex}"
     batches = sorted(row.batch_id for row in osa.select("batch_id").distinct().collect() if row.batch_id is not None)
     if not batches:
         _raw_rows(osa.limit(0)).write.parquet(path)
+        return read_back(spark, path, RAW_SCHEMA)
+    deliveries = f"{path}-deliveries"
+    rows = _raw_rows(osa.where(F.col("batch_id").isNotNull()).distinct())
+    write_partitioned(rows.withColumn("delivery", F.col("batch_id")), deliveries, ["delivery"])
     for batch in batches:
-        rows = osa.where(F.col("batch_id") == batch).distinct()
-        incremental.restate_partitions(_raw_rows(rows), path, "calendar_dt")
+        delivered = read_back(spark, f"{deliveries}/delivery={batch}", RAW_SCHEMA)
+        incremental.restate_partitions(delivered, path, "calendar_dt")
     return read_back(spark, path, RAW_SCHEMA)
 
 

@@ -135,6 +135,13 @@ def export_delimited(
     )
 
 
+def add_partitions(spark: SparkSession, table: str, partitions: Sequence[dict[str, int]]) -> None:
+    """Make newly written partitions visible, without listing the table's other folders."""
+    listed = " ".join(f"PARTITION ({', '.join(f'{k} = {int(v)}' for k, v in part.items())})" for part in partitions)
+    spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD IF NOT EXISTS {listed}", args={"t": table})
+    spark.catalog.refreshTable(table)
+
+
 def recover_partitions(spark: SparkSession, table: str) -> None:
     """Make newly written folders visible: recover partitions, or refresh if unpartitioned."""
     if spark.catalog.tableExists(table) and _is_partitioned(spark, table):

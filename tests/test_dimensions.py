@@ -110,6 +110,18 @@ def test_line_history_maintained_incrementally_equals_one_pass(spark, small_dir,
     assert stepped == once == rerun
 
 
+def test_line_history_with_late_and_changed_files(spark, scratch):
+    from shelfspark.plans.dimension_jobs import maintain_line_history
+
+    rows = [("a", 1, 1, "OPEN"), ("a", 1, 2, "RECEIVED"), ("a", 1, 3, "CLOSED"), ("b", 1, 1, "OPEN"), (None, 1, 3, "OPEN")]
+    changed = [("b", 1, 1, "OPEN"), ("b", 1, 2, "CLOSED"), ("a", 1, 3, "CLOSED")]
+    for files in (rows[:1] + rows[2:], rows, changed):  # the second file comes late, then two files change
+        staging = spark.createDataFrame(files, "po_num string, po_line int, file_id long, po_status string")
+        kept = maintain_line_history(spark, staging, f"{scratch}/history").collect()
+        whole = dims.status_versions(dims.line_status_per_file(staging)).collect()
+        assert sorted(map(repr, kept)) == sorted(map(repr, whole))
+
+
 def test_first_rows_extract_is_repeatable(spark):
     df = spark.createDataFrame([(3, None), (1, 2), (2, None), (1, 2)], "a bigint, b bigint")
     got = [tuple(r) for r in dims.extract_dimension(df, ["a", "b"], limit=2).collect()]
