@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from registry import job
+from shelfspark.operators import oos
 from shelfspark.operators.analytics import top_oos_items
 from shelfspark.plans.config import OosRun
-from shelfspark.plans.oos_jobs import DailyRun
+from shelfspark.plans.oos_jobs import DailyRun, load_inputs
 
 
 def _plan(df) -> str:
@@ -68,3 +71,8 @@ def test_classification_has_no_nested_loop_or_cartesian_joins(spark, small_dir,
     fact = oos.classify_days(spark, load_inputs(spark, small_dir), run.first, run.last, run.rule, run.versions if fixed else None)
     plan = _plan(fact)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_snapshots_are_shuffled_only_to_their_parameters(spark, small_dir):
+    fact = oos.classify_days(spark, load_inputs(spark, small_dir), 19835, 19841, OosRun().rule, None)
+    assert not re.search(r"hashpartitioning\([^)]*venue_key", _plan(fact))
