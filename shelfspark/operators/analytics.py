@@ -29,12 +29,17 @@ def _rate(num: str, den: str) -> F.Column:
 
 
 def oos_rate_by_region_day(fact: DataFrame, venues: DataFrame) -> DataFrame:
-    """Daily out-of-stock rate per region and retailer; status 3 is ignored."""
-    rated = fact.where(_rated()).select("day_key", "retailer_key", "venue_key", "status")
-    with_region = rated.join(venues.select("venue_key", "region"), "venue_key")
-    out = with_region.groupBy("day_key", "region", "retailer_key").agg(
+    """Daily out-of-stock rate per region and retailer; status 3 is ignored.
+
+    Stores are counted before they meet their region, so the fact isn't shuffled.
+    """
+    per_venue = fact.where(_rated()).groupBy("day_key", "retailer_key", "venue_key").agg(
         F.count(F.lit(1)).alias("rated_count"), F.count_if(_oos()).alias("oos_count")
     )
+    with_region = per_venue.join(venues.select("venue_key", "region"), "venue_key")
+    out = with_region.groupBy("day_key", "region", "retailer_key").agg(
+        F.sum("rated_count").alias("rated_count"), F.sum("oos_count").alias("oos_count")
+    )
     return out.withColumn("oos_rate", F.col("oos_count") / F.col("rated_count"))
 
 

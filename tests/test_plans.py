@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from registry import job
-from shelfspark.operators import oos
+from shelfspark.operators import analytics, oos
 from shelfspark.operators.analytics import top_oos_items
 from shelfspark.plans.config import OosRun
 from shelfspark.plans.oos_jobs import DailyRun, load_inputs
@@ -76,3 +76,11 @@ def test_classification_has_no_nested_loop_or_cartesian_joins(spark, small_dir,
 def test_snapshots_are_shuffled_only_to_their_parameters(spark, small_dir):
     fact = oos.classify_days(spark, load_inputs(spark, small_dir), 19835, 19841, OosRun().rule, None)
     assert not re.search(r"hashpartitioning\([^)]*venue_key", _plan(fact))
+
+
+def test_stores_are_counted_before_they_meet_their_region(spark):
+    fact = spark.range(90).selectExpr("id % 2 AS day_key", "id % 3 AS retailer_key", "id % 5 AS venue_key", "id % 3 + 1 AS status")
+    venues = spark.range(5).selectExpr("id AS venue_key", "concat('r', id % 2) AS region")
+    rates = analytics.oos_rate_by_region_day(fact, venues)
+    assert re.search(r"HashAggregate\(keys=\[[^]]*venue_key", _plan(rates))
+    assert rates.agg(F.sum("rated_count"), F.sum("oos_count")).first()[:] == (60, 30)
