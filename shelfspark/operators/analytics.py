@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.facts import pick_per_key
+from shelfspark.operators.facts import deal_by_key, pick_per_key
 from shelfspark.functions.dates import day_key_to_date, saturday_on_or_before
 from shelfspark.operators.oos import IN_STOCK, OUT_OF_STOCK
 
@@ -281,7 +281,9 @@ def status_transitions(fact: DataFrame) -> DataFrame:
     (a gap of more than one day counts as no previous row). Each window holds
     one store/item's days, bounded by the calendar.
     """
-    w = Window.partitionBy("retailer_key", "venue_key", "item_key").orderBy("day_key")
+    place = ["retailer_key", "venue_key", "item_key"]
+    w = Window.partitionBy(*place).orderBy("day_key")
+    fact = deal_by_key(fact.select("day_key", *place, "status"), place, fact.count())
     prev_day = F.lag("day_key").over(w)
     prev_status = F.lag("status").over(w)
     steps = fact.select(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from registry import job
-from shelfspark.operators import analytics, oos
+from shelfspark.operators import analytics, facts, oos
 from shelfspark.operators.analytics import top_oos_items
 from shelfspark.plans.config import OosRun
 from shelfspark.plans.oos_jobs import DailyRun, load_inputs
@@ -84,3 +84,13 @@ def test_stores_are_counted_before_they_meet_their_region(spark):
     rates = analytics.oos_rate_by_region_day(fact, venues)
     assert re.search(r"HashAggregate\(keys=\[[^]]*venue_key", _plan(rates))
     assert rates.agg(F.sum("rated_count"), F.sum("oos_count")).first()[:] == (60, 30)
+
+
+def test_transitions_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 10)
+    fact = spark.range(400).selectExpr(
+        "cast(id % 4 AS int) AS day_key", "id % 1 AS retailer_key", "id div 4 AS venue_key", "id % 1 AS item_key", "1 AS status"
+    )
+    steps = analytics.status_transitions(fact)
+    assert re.search(r"hashpartitioning\(retailer_key[^)]*item_key#\w+, 40\)", _plan(steps))
+    assert steps.agg(F.sum("store_items")).first()[0] == 300
