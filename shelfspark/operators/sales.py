@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators.facts import deal_by_key
+
 SALE_KEYS = ["day_key", "retailer_key", "venue_key", "item_key"]
 
 
@@ -21,10 +23,12 @@ def _number(value: Column) -> Column:
 def daily_sales(last_sold: DataFrame) -> DataFrame:
     """The units of each store/item on each day that it sold; repeated snapshots count once.
 
-    Of several quantities the largest counts, and 0 if none is known.
+    Of several quantities the largest counts, and 0 if none is known. An item's
+    sales of a day are in one task, so sums per item and day need no other shuffle.
     """
     sold = (F.col("days_not_sold") == 0) & (F.col("venue_key") > 0) & (F.col("item_key") > 0)
-    return last_sold.where(sold).groupBy(*SALE_KEYS).agg(
+    rows = last_sold.where(sold).select(*SALE_KEYS, "quantity")
+    return deal_by_key(rows, ["day_key", "item_key"], rows.count()).groupBy(*SALE_KEYS).agg(
         F.coalesce(F.max(_number(F.col("quantity"))), F.lit(0.0)).alias("units")
     )
 
@@ -73,7 +77,7 @@ def stock_cover(inventory: DataFrame, sales: DataFrame, days: int = 28) -> DataF
         *[F.greatest(F.coalesce(_number(F.col(c)), F.lit(0.0)), F.lit(0.0)).alias(c) for c in ("onsite_onhand_qty", "on_order_qty")],
     )
     # Per place first: a SKU may be delivered under several keys in one file.
-    by_file = rows.groupBy(*sku, *place[1:], "file_id").agg(
+    by_file = deal_by_key(rows, sku, rows.count()).groupBy(*sku, *place[1:], "file_id").agg(
         F.first("day_key").alias("day_key"), F.max("onsite_onhand_qty").alias("on_hand"), F.max("on_order_qty").alias("on_order")
     )
     latest = Window.partitionBy(*sku)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from registry import job
-from shelfspark.operators import analytics, facts, oos
+from shelfspark.operators import analytics, facts, oos, sales
 from shelfspark.operators.analytics import top_oos_items
 from shelfspark.plans.config import OosRun
 from shelfspark.plans.oos_jobs import DailyRun, load_inputs
@@ -94,3 +94,21 @@ def test_transitions_take_more_tasks_for_more_rows(spark, monkeypatch):
     steps = analytics.status_transitions(fact)
     assert re.search(r"hashpartitioning\(retailer_key[^)]*item_key#\w+, 40\)", _plan(steps))
     assert steps.agg(F.sum("store_items")).first()[0] == 300
+
+
+def _sold(spark):
+    return sales.daily_sales(
+        spark.range(99).selectExpr(
+            "cast(id % 9 AS int) AS day_key", "id % 2 AS retailer_key", "id + 1 AS venue_key", "id % 7 + 1 AS item_key",
+            "0 AS days_not_sold", "1.0D AS quantity",
+        )
+    )
+
+
+def test_stock_is_shuffled_once_per_sku_and_once_per_place(spark):
+    stock = spark.range(9).selectExpr(
+        "id AS retailer_sku", "id * 2 AS store_num", "cast(id % 1 AS int) + 5 AS tm_dim_key", "id AS file_id", "id + 1 AS venue_dim_key",
+        "id + 1 AS item_dim_key", "1.0D AS onsite_onhand_qty", "1.0D AS on_order_qty",
+    )
+    plan = _plan(sales.stock_cover(stock, _sold(spark)))
+    assert plan.count("hashpartitioning(retailer_sku") == 1
