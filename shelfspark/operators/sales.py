@@ -153,8 +153,8 @@ def demand_spikes(
     A day is high if the week ending with it has at least ``min_units`` and at least
     ``factor`` times the weekly average of the four weeks before. Days from the first
     version on are judged. A spike is an unbroken run of high days; the day after it
-    is its reset. Only days up to six after a sale can be high, so no calendar
-    is joined.
+    is its reset. Only days up to six after a sale can be high, so each sale judges
+    the days until the next one, at most seven, and no calendar is joined.
     """
     by_item = sales.groupBy("day_key", "retailer_key", "item_key").agg(F.sum("units").alias("units"))
     subcats = item_catalog.groupBy("item_key").agg(F.max("subcat_key").alias("subcat_key"))
@@ -172,13 +172,25 @@ def demand_spikes(
         .groupBy("day_key", *key)
         .agg(F.sum("units").alias("units"))
     )
-    week = scoped.select(*key, "units", F.posexplode(F.sequence("day_key", F.col("day_key") + 6)).alias("later", "day"))
-    days = week.groupBy(*key, "day").agg(F.sum(F.when(F.col("later") == 0, F.col("units")).otherwise(0.0)).alias("units"))
     # One item's or subcategory's days, bounded by the calendar.
+    by_sale = Window.partitionBy(*key).orderBy("day_key")
+
+    def units(first: int, last: int) -> Column:
+        return F.sum("units").over(by_sale.rangeBetween(first, last))
+
+    # Nothing is sold between the sale and the day judged, which is ``later`` days after it.
+    judged = [
+        F.struct(
+            (F.col("day_key") + later).alias("day"), units(later - 6, 0).alias("recent"),
+            units(later - 34, later - 7).alias("before"),
+        )
+        for later in range(7)
+    ]
     by_day = Window.partitionBy(*key).orderBy("day")
     high = (
-        days.withColumn("recent", F.sum("units").over(by_day.rangeBetween(-6, 0)))
-        .withColumn("before", F.sum("units").over(by_day.rangeBetween(-34, -7)))
+        scoped.select(*key, F.lead("day_key").over(by_sale).alias("next"), F.array(*judged).alias("judged"))
+        .select(*key, "next", F.inline("judged"))
+        .where(F.col("next").isNull() | (F.col("day") < F.col("next")))
         .where(F.col("day").between(min(versions), max(versions)) & (F.col("recent") >= min_units))
         .where((F.col("before") > 0) & (4 * F.col("recent") >= factor * F.col("before")))
     )

@@ -112,3 +112,8 @@ def test_stock_is_shuffled_once_per_sku_and_once_per_place(spark):
     )
     plan = _plan(sales.stock_cover(stock, _sold(spark)))
     assert plan.count("hashpartitioning(retailer_sku") == 1
+
+
+def test_days_after_a_sale_are_judged_without_a_shuffle(spark):
+    items = spark.range(9).selectExpr("id AS item_key", "id % 2 AS subcat_key")
+    assert not re.search(r"hashpartitioning\([^)]*\bday#", _plan(sales.demand_spikes(_sold(spark), items, [7, 14])))
