@@ -36,25 +36,26 @@ def daily_sales(last_sold: DataFrame) -> DataFrame:
 def velocity_ratios(sales: DataFrame, versions: Sequence[int], days: int = 28) -> DataFrame:
     """Each item's units in the ``days`` up to each version's day, over those in the ``days`` before.
 
-    Periods of versions overlap. Sales are added up per day first; each sum
-    then goes to every version it belongs to, so all versions take one pass.
+    Periods of versions overlap. Sales are added up per day first; an item's days
+    then meet once and are added up for every version, without repeating them.
     """
     by_day = sales.groupBy("day_key", "retailer_key", "item_key").agg(F.sum("units").alias("units"))
-    age = [F.lit(version) - F.col("day_key") for version in versions]
-    periods = F.array(
-        *[
-            F.when(
-                (a >= 0) & (a < 2 * days), F.struct(F.lit(version).alias("curr_day_key"), (a < days).alias("current"))
-            )
-            for a, version in zip(age, versions)
-        ]
-    )
-    counted = by_day.select("*", F.inline(periods)).where(F.col("curr_day_key").isNotNull())
-    totals = counted.groupBy("curr_day_key", "retailer_key", "item_key").agg(
-        *[
-            F.sum(F.when(in_period, F.col("units")).otherwise(0.0)).alias(name)
-            for name, in_period in (("base_units", ~F.col("current")), ("curr_units", F.col("current")))
-        ]
+
+    def units(last: int) -> Column:
+        return F.sum(F.when(F.col("day_key").between(last - days + 1, last), F.col("units")))
+
+    item = ["retailer_key", "item_key"]
+    periods = [
+        F.struct(F.lit(v).alias("curr_day_key"), units(v - days).alias("base_units"), units(v).alias("curr_units"))
+        for v in versions
+    ]
+    totals = (
+        by_day.repartition(*item)
+        .groupBy(*item)
+        .agg(F.array(*periods).alias("periods"))
+        .select(*item, F.inline("periods"))
+        .where(F.coalesce("base_units", "curr_units").isNotNull())
+        .withColumns({name: F.coalesce(name, F.lit(0.0)) for name in ("base_units", "curr_units")})
     )
     return totals.select(
         (F.col("curr_day_key") - days).alias("base_day_key"),

@@ -117,3 +117,11 @@ def test_stock_is_shuffled_once_per_sku_and_once_per_place(spark):
 def test_days_after_a_sale_are_judged_without_a_shuffle(spark):
     items = spark.range(9).selectExpr("id AS item_key", "id % 2 AS subcat_key")
     assert not re.search(r"hashpartitioning\([^)]*\bday#", _plan(sales.demand_spikes(_sold(spark), items, [7, 14])))
+
+
+def test_sales_are_not_repeated_for_each_version(spark):
+    ratios = sales.velocity_ratios(_sold(spark), [7, 8], days=4)
+    assert "hashpartitioning(curr_day_key" not in _plan(ratios)
+    # Days 4 to 7 and 5 to 8 against the four days before, with 11 sales a day.
+    totals = ratios.groupBy("curr_day_key").agg(F.sum("base_units"), F.sum("curr_units"))
+    assert sorted(map(tuple, totals.collect())) == [(7, 44.0, 44.0), (8, 44.0, 44.0)]
