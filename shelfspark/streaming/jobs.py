@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators import oos
-from shelfspark.operators.facts import pick_per_key
+from shelfspark.operators.facts import deal_by_key, pick_per_key
 from shelfspark.operators.inventory import INVENTORY_KEYS
 from shelfspark.operators.osa import OSA_KEYS
 from shelfspark.operators.quality import store_inventory_validity
@@ -436,7 +436,14 @@ def start_status_stream(
             fact = fact.where(F.col("day_key").isin(days)).select(
                 *[F.col(f.name).cast(f.dataType) for f in schema.fields]
             )
-            merge_partitions(fact, target, "day_key", lambda r: r.distinct(), schema)
+            count = rows.count()
+            if _exists(spark, target):
+                count += touched_partitions(spark.read.schema(schema).parquet(target), "day_key", days).count()
+
+            def once(both: DataFrame) -> DataFrame:
+                return deal_by_key(both, oos.FACT_KEYS, count).distinct().hint("rebalance", "day_key")
+
+            merge_partitions(fact, target, "day_key", once, schema)
         finally:
             rows.unpersist()
 

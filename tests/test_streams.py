@@ -145,3 +145,18 @@ def test_status_stream_over_several_batches_equals_the_backfill(spark, small_dir
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert set(OOS_INPUTS) >= set(versions)
+
+
+def test_status_stream_sizes_its_tasks_by_new_and_stored_rows(spark, small_dir, scratch, monkeypatch):
+    from shelfspark.plans.config import GAP_RULE
+    from shelfspark.plans.oos_jobs import load_inputs
+
+    asked, deal = [], jobs.deal_by_key
+    monkeypatch.setattr(jobs, "deal_by_key", lambda df, keys, rows: asked.append(rows) or deal(df, keys, rows))
+    versions = {k: v for k, v in load_inputs(spark, small_dir).items() if k != "last_sold"}
+    target, week = f"{scratch}/target", F.col("day_key").between(19835, 19841)
+    for run in "ab":
+        stream = jobs.table_stream(spark, small_dir, "last_sold").where(week)
+        jobs.start_status_stream(stream, versions, target, f"{scratch}/{run}", GAP_RULE).awaitTermination()
+    new = spark.read.parquet(f"{small_dir}/last_sold.parquet").where(week).count()
+    assert asked == [new, new + spark.read.parquet(target).count()]
